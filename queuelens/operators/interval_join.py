@@ -1,0 +1,120 @@
+"""Equi-join plus closed-interval overlap, without comparing all pairs of a key.
+
+Spark has no range join.  Joining on the equality keys alone and filtering
+afterwards compares every pair inside a key, which is quadratic in its size
+and puts a hot key into one task.  Here both sides are cut into dyadic
+blocks of an integer grid (a segment-tree decomposition), and the join
+runs on ``keys + (level, block)``:
+
+* two closed intervals overlap exactly when the left start lies in the
+  right interval, or the right start lies in the left interval after the
+  left start; the two cases are disjoint;
+* for each case one side contributes a *point* (one row per level) and the
+  other an *interval* (the O(log span) blocks that tile it exactly).
+
+A point lies in exactly one block of any tiling, so every overlapping pair
+is produced once and only once; pairs that merely share a grid cell at an
+end are candidates too, so callers apply their exact predicate afterwards.
+The work per key is O((n + matches) log span) instead of O(n^2), and rows
+of one key spread over many (level, block) join keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Grid cells are floor(value) clamped to +-2^40, then shifted to be non-negative.
+_HALF_RANGE = 1 << 40
+MAX_LEVEL = 41
+
+
+def grid_cell(v: Column) -> Column:
+    """Integer grid cell of a value; monotone, so overlap in values implies overlap in cells."""
+    cell = F.floor(F.least(F.greatest(v, F.lit(-float(_HALF_RANGE))), F.lit(float(_HALF_RANGE - 1))))
+    return (cell + F.lit(_HALF_RANGE)).cast("long")
+
+
+def span_level(lo_cell: Column, hi_cell: Column) -> Column:
+    """Highest dyadic level an interval of cells [lo, hi] can use: floor(log2(hi - lo + 1))."""
+    width = hi_cell - lo_cell + 1
+    return F.when(width >= 1, F.floor(F.log2(width.cast("double")) + F.lit(1e-9)).cast("int")).otherwise(F.lit(0))
+
+
+def _tiling_blocks(lo_cell: Column, hi_cell: Column) -> Column:
+    """Array of (level, block) structs that tile the cell range [lo, hi] exactly."""
+    levels = F.sequence(F.lit(0), span_level(lo_cell, hi_cell))
+
+    def per_level(k: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), k)
+        left = F.call_function("shiftright", lo_cell + size - 1, k)
+        right = F.call_function("shiftright", hi_cell + 1, k)
+        take_left = (left < right) & (left % 2 == 1)
+        take_right = (left < right) & (right % 2 == 1)
+        return F.array(
+            F.when(take_left, F.struct(k.alias("lvl"), left.alias("blk"))),
+            F.when(take_right, F.struct(k.alias("lvl"), (right - 1).alias("blk"))),
+        )
+
+    blocks = F.flatten(F.transform(levels, per_level))
+    return F.filter(F.when(lo_cell <= hi_cell, blocks).otherwise(F.array()), lambda b: b.isNotNull())
+
+
+def _point_blocks(cell: Column, top_level: Column) -> Column:
+    """Array of (level, block) structs holding a cell at every level up to ``top_level``."""
+    return F.transform(
+        F.sequence(F.lit(0), top_level),
+        lambda k: F.struct(k.alias("lvl"), F.call_function("shiftright", cell, k).alias("blk")),
+    )
+
+
+def _explode_blocks(df: DataFrame, blocks: Column) -> DataFrame:
+    return df.withColumn("_b", F.explode(blocks)).withColumn("_lvl", F.col("_b.lvl")).withColumn(
+        "_blk", F.col("_b.blk")
+    ).drop("_b")
+
+
+def overlap_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_range: tuple[str, str],
+    right_range: tuple[str, str],
+    top_level: str,
+) -> DataFrame:
+    """Pairs of rows equal on ``keys`` (nulls equal) whose closed ranges may overlap.
+
+    ``left_range`` and ``right_range`` name columns (lo, hi) with lo <= hi;
+    rows with a null bound take no part.  ``top_level`` names a column that
+    both sides carry, at least the :func:`span_level` of every interval of the
+    same key on either side (a window max over the key gives it without a
+    shuffle when the input is already partitioned by the key).  Column names
+    other than ``keys`` must differ between the sides.  Every overlapping pair
+    appears exactly once; a few more that touch a shared grid cell may too.
+    """
+    l_lo, l_hi = (grid_cell(F.col(c)) for c in left_range)
+    r_lo, r_hi = (grid_cell(F.col(c)) for c in right_range)
+    left = left.filter(F.col(left_range[0]).isNotNull() & F.col(left_range[1]).isNotNull())
+    right = right.filter(F.col(right_range[0]).isNotNull() & F.col(right_range[1]).isNotNull())
+    right_cols = [c for c in right.columns if c not in keys]
+
+    # Case 1: the left start lies in the right interval.
+    left_points = _explode_blocks(left, _point_blocks(l_lo, F.col(top_level)))
+    right_tiles = _explode_blocks(right, _tiling_blocks(r_lo, r_hi))
+    # Case 2: the right start lies in the left interval, strictly after the left start.
+    right_points = _explode_blocks(right, _point_blocks(r_lo, F.col(top_level)))
+    left_tiles = _explode_blocks(left, _tiling_blocks(l_lo + 1, l_hi))
+
+    left_cols = [c for c in left.columns if c not in keys and c != top_level]
+
+    def join(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = a.alias("_l"), b.alias("_r")
+        cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+        cond += [F.col("_l._lvl") == F.col("_r._lvl"), F.col("_l._blk") == F.col("_r._blk")]
+        return a.join(b, cond, "inner").select(
+            *[F.col(f"_l.{k}").alias(k) for k in keys],
+            *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+            *[F.col(f"_r.{c}").alias(c) for c in right_cols],
+        )
+
+    return join(left_points, right_tiles).unionByName(join(left_tiles, right_points))
