@@ -349,3 +349,17 @@ def feed_parse_errors(spark, tables_dir):
 
 def feed_delivery_latency(spark, tables_dir):
     return feed.feed_delivery_latency(deliveries(spark, tables_dir))
+
+
+def build_snapshot_table(spark, tables_dir):
+    """Merge stored snapshots, CSV exports and the JSON feed into one table; upsert twice to show it is stable."""
+    from queuelens.plans import maintenance
+
+    base = tables.run_dir(spark, "build_snapshot_table")
+    csv_rows = csv_lines.ingest_snapshot_csv(lines(spark, tables_dir))
+    feed_rows = feed.ingest_snapshot_feed(deliveries(spark, tables_dir))
+    for attempt in ("first", "again"):
+        maintenance.build_snapshot_table(
+            spark, snapshots(spark, tables_dir), csv_rows, feed_rows, f"{base}/table", f"{base}/staging_{attempt}"
+        )
+    return maintenance.read_merged_table(spark, f"{base}/table")

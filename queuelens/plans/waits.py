@@ -34,7 +34,11 @@ from queuelens.operators.interval_join import grid_cell, overlap_join, span_leve
 from queuelens.operators.numbering import TIME_ORDER, number_states, queue_day_window
 from queuelens.sources.snapshots import QUEUE_DAY
 
-_STAFFED = F.coalesce(F.col("open_counters") > 0, F.lit(False))
+
+
+def _staffed() -> Column:
+    """Counters are staffed; a missing count is not."""
+    return F.coalesce(F.col("open_counters") > 0, F.lit(False))
 
 SLOT_COLUMNS = [
     "office", "queue_id", "date", "queue_name", "slot", "next_slot", "open_counters",
@@ -57,9 +61,9 @@ def _verdict(nonzero_length: Column, null_length: Column, served_nonzero: Column
 def _verdict_counts(agg) -> tuple[Column, Column, Column]:
     ql = F.col("queue_length")
     return (
-        agg(_STAFFED & ql.isNotNull() & (ql != 0)),
-        agg(_STAFFED & ql.isNull()),
-        agg(_STAFFED & (F.col("served") != 0)),
+        agg(_staffed() & ql.isNotNull() & (ql != 0)),
+        agg(_staffed() & ql.isNull()),
+        agg(_staffed() & (F.col("served") != 0)),
     )
 
 
@@ -79,11 +83,11 @@ def _annotated_states(df: DataFrame, order: list[str]) -> DataFrame:
     states = number_states(df, order)
     day = queue_day_window()
     nz, nl, sv = (c.over(day) for c in _verdict_counts(lambda p: F.sum(F.when(p, 1).otherwise(0))))
-    staffed_slot = F.when(_STAFFED, F.col("first_slot"))
+    staffed_slot = F.when(_staffed(), F.col("first_slot"))
     return states.withColumns(
         {
             "verdict": _verdict(nz, nl, sv),
-            "day_queue_name": F.min_by(F.when(_STAFFED, F.col("queue_name")), staffed_slot).over(day),
+            "day_queue_name": F.min_by(F.when(_staffed(), F.col("queue_name")), staffed_slot).over(day),
         }
     )
 
@@ -118,7 +122,7 @@ def _slot_struct(kind_self: bool) -> Column:
 
 def _slot_groups(states: DataFrame) -> DataFrame:
     """Slots of staffed states as groups of identical slots with consecutive numbers."""
-    staffed = states.filter(_STAFFED)
+    staffed = states.filter(_staffed())
     slots = staffed.select(
         *QUEUE_DAY, "queue_name", "open_counters", "verdict", "day_queue_name",
         F.inline(F.filter(F.array(_slot_struct(True), _slot_struct(False)), lambda s: s.isNotNull())),
@@ -247,7 +251,7 @@ def _letter_slot_groups(df: DataFrame) -> DataFrame:
     # of the office-day and letter bounds the levels of both sides.
     widest = F.max(span_level(grid_cell(F.col("first_slot")), grid_cell(F.col("last_slot"))))
     states = states.withColumn("top_level", widest.over(Window.partitionBy(*office_day)))
-    starts = states.filter(_STAFFED).select(
+    starts = states.filter(_staffed()).select(
         *office_day, "queue_id", "queue_name", "open_counters", "verdict", "day_queue_name",
         (F.col("first_slot") + 1).alias("succ_lo"), (F.col("last_slot") + 1).alias("succ_hi"),
         F.col("time_s").alias("start_time_s"), F.col("served").alias("start_served"),
@@ -348,7 +352,7 @@ def approx_wait_quantiles(waits: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def end_of_day_backlog(df: DataFrame) -> DataFrame:
     """People still waiting at each queue-day's last staffed snapshot."""
-    states = number_states(df).filter(_STAFFED)
+    states = number_states(df).filter(_staffed())
     last = states.groupBy(*QUEUE_DAY).agg(
         F.max_by(F.struct("time_s", "queue_length", "served"), F.col("last_slot")).alias("s")
     )
@@ -402,7 +406,7 @@ def counter_resets(df: DataFrame) -> DataFrame:
 
 def snapshot_gaps(df: DataFrame, max_gap_s: int = 900) -> DataFrame:
     """Silences longer than ``max_gap_s`` between consecutive staffed snapshots of a queue-day."""
-    states = number_states(df).filter(_STAFFED & F.col("time_s").isNotNull())
+    states = number_states(df).filter(_staffed() & F.col("time_s").isNotNull())
     w = Window.partitionBy(*QUEUE_DAY).orderBy("first_slot")
     states = states.withColumns({"end_time_s": F.lead("time_s").over(w), "next_first": F.lead("first_slot").over(w)})
     gaps = states.filter(F.col("end_time_s") - F.col("time_s") > max_gap_s)

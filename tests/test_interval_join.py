@@ -1,0 +1,50 @@
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from queuelens.operators.interval_join import grid_cell, overlap_join, span_level
+
+
+def test_overlap_join_finds_every_overlap_once(spark):
+    rnd = random.Random(7)
+
+    def intervals(n, tag):
+        out = []
+        for i in range(n):
+            lo = rnd.choice([rnd.uniform(-50, 300), float(rnd.randint(-5, 40))])
+            hi = lo + rnd.choice([0.0, rnd.uniform(0, 5), rnd.uniform(0, 400), 1e9])
+            out.append((rnd.choice(["k1", "k2", None]), i, lo, hi))
+        return spark.createDataFrame(out, f"k string, {tag}_id int, {tag}_lo double, {tag}_hi double")
+
+    left, right = intervals(120, "l"), intervals(120, "r")
+    levels = lambda lo, hi: span_level(grid_cell(F.col(lo)), grid_cell(F.col(hi)))
+    w = Window.partitionBy("k")
+    left = left.withColumn("top_level", F.max(levels("l_lo", "l_hi")).over(w))
+    right = right.withColumn("top_level", F.max(levels("r_lo", "r_hi")).over(w))
+    # Both sides need the larger bound of their key.
+    both = left.select("k", F.col("top_level").alias("a")).unionByName(right.select("k", F.col("top_level").alias("a")))
+    bound = both.groupBy("k").agg(F.max("a").alias("b"))
+    left = left.drop("top_level").join(bound, left.k.eqNullSafe(bound.k)).drop(bound.k).withColumnRenamed("b", "top_level")
+    right = right.drop("top_level").join(bound, right.k.eqNullSafe(bound.k)).drop(bound.k).withColumnRenamed("b", "top_level")
+
+    pairs = overlap_join(left, right, ["k"], ("l_lo", "l_hi"), ("r_lo", "r_hi"), "top_level")
+    exact = pairs.filter((F.col("l_lo") <= F.col("r_hi")) & (F.col("r_lo") <= F.col("l_hi")))
+    got = [(r.k, r.l_id, r.r_id) for r in exact.collect()]
+    assert len(got) == len(set(got))
+
+    lrows, rrows = left.collect(), right.collect()
+    want = {
+        (a.k, a.l_id, b.r_id)
+        for a in lrows for b in rrows
+        if a.k == b.k and a.l_lo <= b.r_hi and b.r_lo <= a.l_hi
+    }
+    assert set(got) == want
+
+
+def test_overlap_join_plan_has_no_nested_loops(spark):
+    df = spark.range(10).select(F.lit("k").alias("k"), F.col("id").cast("double").alias("lo"))
+    left = df.select("k", F.col("lo").alias("a"), (F.col("lo") + 3).alias("b"), F.lit(3).alias("top_level"))
+    right = df.select("k", F.col("lo").alias("c"), (F.col("lo") + 1).alias("d"), F.lit(3).alias("top_level"))
+    plan = overlap_join(left, right, ["k"], ("a", "b"), ("c", "d"), "top_level")._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
