@@ -442,8 +442,8 @@ names AS (SELECT office, queue_id, queue_name, count(*) AS n FROM r WHERE queue_
           GROUP BY office, queue_id, queue_name),
 top AS (SELECT office, queue_id, arg_min(queue_name, (-n, queue_name)) AS top_name FROM names GROUP BY office, queue_id)
 SELECT r.office, r.queue_id, count(*) AS rows,
-  list_sort(list(DISTINCT r.queue_letter) FILTER (WHERE r.queue_letter IS NOT NULL)) AS letters,
-  list_sort(list(DISTINCT r.queue_name) FILTER (WHERE r.queue_name IS NOT NULL)) AS names,
+  coalesce(list_sort(list(DISTINCT r.queue_letter) FILTER (WHERE r.queue_letter IS NOT NULL)), []) AS letters,
+  coalesce(list_sort(list(DISTINCT r.queue_name) FILTER (WHERE r.queue_name IS NOT NULL)), []) AS names,
   any_value(top.top_name) AS top_name, min(r.date) AS first_date, max(r.date) AS last_date
 FROM r LEFT JOIN top ON r.office = top.office AND r.queue_id = top.queue_id
 GROUP BY r.office, r.queue_id
@@ -526,6 +526,16 @@ SELECT office, pdate AS date, count(*) AS deliveries, count(*) FILTER (WHERE cop
 FROM l GROUP BY office, pdate
 """
 
+LIVE_QUEUE_STATE = f"""
+WITH {_E}
+SELECT office, queue_id, queue_name, local_ts, status, open_counters, queue_length, served, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY office, queue_id ORDER BY local_ts DESC, fetched_at DESC NULLS LAST,
+      queue_length DESC NULLS LAST, queue_name DESC NULLS LAST, status DESC NULLS LAST,
+      open_counters DESC NULLS LAST, served DESC NULLS LAST) AS rn
+  FROM enriched WHERE queue_id IS NOT NULL AND local_ts IS NOT NULL
+) WHERE rn = 1
+"""
+
 #: Reference SQL per job name.
 REFERENCE_SQL = {
     "enrich_snapshots": ENRICH,
@@ -583,4 +593,8 @@ REFERENCE_SQL = {
     "feed_parse_errors": FEED_PARSE_ERRORS,
     "ingest_snapshot_feed": INGEST_SNAPSHOT_FEED,
     "feed_delivery_latency": FEED_DELIVERY_LATENCY,
+    "live_queue_state": LIVE_QUEUE_STATE,
+    "stream_snapshot_feed": INGEST_SNAPSHOT_FEED,
+    "stream_queue_day_summary": QUEUE_DAY_SUMMARY,
+    "stream_wait_time": WAIT_TIME_BY_SLOT,
 }
