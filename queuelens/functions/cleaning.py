@@ -16,20 +16,24 @@ OFFICE_TZ = "Europe/Warsaw"
 #: English names of the working days, Monday first; weekends have no name.
 WORKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday"]
 
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_TIME_TEXT = r"^([0-9]{1,2}):([0-9]{2})$"
+_TIME_TEXT = r"^[0-9]{1,2}:[0-9]{2}$"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def parse_local_date(text: Column) -> Column:
-    """``yyyy-M-d`` text to a date; anything that is not a real calendar day is null."""
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
+    """``yyyy-M-d`` text to a date; anything that is not a real calendar day is null.
+
+    The strict ``yyyy-M-d`` parser rejects everything but longer years and
+    signs, which the length and dash position rule out first.
+    """
+    shaped = (F.length(text) <= 10) & (F.substring(text, 5, 1) == "-") & text.substr(1, 1).between("0", "9")
+    return F.when(shaped, F.try_to_date(text, "yyyy-M-d"))
 
 
 def parse_time_of_day(text: Column) -> Column:
     """``H:MM`` or ``HH:MM`` text to seconds since midnight; only 00:00-23:59 parses."""
-    hours = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("int")
-    minutes = F.regexp_extract(text, _TIME_TEXT, 2).try_cast("int")
+    hours = F.substring_index(text, ":", 1).try_cast("int")
+    minutes = F.substring_index(text, ":", -1).try_cast("int")
     valid = text.rlike(_TIME_TEXT) & (hours <= 23) & (minutes <= 59)
     return F.when(valid, hours * 3600 + minutes * 60).cast("int")
 

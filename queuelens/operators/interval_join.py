@@ -41,37 +41,34 @@ def span_level(lo_cell: Column, hi_cell: Column) -> Column:
     return F.when(width >= 1, F.floor(F.log2(width.cast("double")) + F.lit(1e-9)).cast("int")).otherwise(F.lit(0))
 
 
-def _tiling_blocks(lo_cell: Column, hi_cell: Column) -> Column:
-    """Array of (level, block) structs that tile the cell range [lo, hi] exactly."""
-    levels = F.sequence(F.lit(0), span_level(lo_cell, hi_cell))
-
-    def per_level(k: Column) -> Column:
-        size = F.call_function("shiftleft", F.lit(1).cast("long"), k)
-        left = F.call_function("shiftright", lo_cell + size - 1, k)
-        right = F.call_function("shiftright", hi_cell + 1, k)
-        take_left = (left < right) & (left % 2 == 1)
-        take_right = (left < right) & (right % 2 == 1)
-        return F.array(
-            F.when(take_left, F.struct(k.alias("lvl"), left.alias("blk"))),
-            F.when(take_right, F.struct(k.alias("lvl"), (right - 1).alias("blk"))),
-        )
+def _shift_right(v: Column, k: Column) -> Column:
+    return F.call_function("shiftright", v, k)
 
-    blocks = F.flatten(F.transform(levels, per_level))
-    return F.filter(F.when(lo_cell <= hi_cell, blocks).otherwise(F.array()), lambda b: b.isNotNull())
 
+def _tiles(df: DataFrame, lo_cell: Column, hi_cell: Column) -> DataFrame:
+    """Rows of ``df`` once per (level ``_lvl``, block ``_blk``) tiling its cell range [lo, hi] exactly.
 
-def _point_blocks(cell: Column, top_level: Column) -> Column:
-    """Array of (level, block) structs holding a cell at every level up to ``top_level``."""
-    return F.transform(
-        F.sequence(F.lit(0), top_level),
-        lambda k: F.struct(k.alias("lvl"), F.call_function("shiftright", cell, k).alias("blk")),
-    )
+    The range is cut like a segment tree: at level k the remaining range
+    [ceil(lo / 2^k), floor((hi + 1) / 2^k)) gives up its odd first block and
+    its odd last block.  Only generators and arithmetic are used, so the
+    stage stays in generated code.
+    """
+    df = df.withColumns({"_lo": lo_cell, "_hi": hi_cell}).filter(F.col("_lo") <= F.col("_hi"))
+    df = df.withColumn("_lvl", F.explode(F.sequence(F.lit(0), span_level(F.col("_lo"), F.col("_hi")))))
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_lvl"))
+    left = _shift_right(F.col("_lo") + size - 1, F.col("_lvl"))
+    right = _shift_right(F.col("_hi") + 1, F.col("_lvl"))
+    df = df.withColumns({"_left": left, "_right": right}).filter(F.col("_left") < F.col("_right"))
+    first = F.when(F.col("_left") % 2 == 1, F.col("_left"))
+    last = F.when(F.col("_right") % 2 == 1, F.col("_right") - 1)
+    df = df.withColumn("_blk", F.explode(F.array(first, last))).filter(F.col("_blk").isNotNull())
+    return df.drop("_lo", "_hi", "_left", "_right")
 
 
-def _explode_blocks(df: DataFrame, blocks: Column) -> DataFrame:
-    return df.withColumn("_b", F.explode(blocks)).withColumn("_lvl", F.col("_b.lvl")).withColumn(
-        "_blk", F.col("_b.blk")
-    ).drop("_b")
+def _points(df: DataFrame, cell: Column, top_level: Column) -> DataFrame:
+    """Rows of ``df`` once per level up to ``top_level``, with the block holding ``cell`` at that level."""
+    df = df.withColumn("_cell", cell).withColumn("_lvl", F.explode(F.sequence(F.lit(0), top_level)))
+    return df.withColumn("_blk", _shift_right(F.col("_cell"), F.col("_lvl"))).drop("_cell")
 
 
 def overlap_join(
@@ -99,11 +96,11 @@ def overlap_join(
     right_cols = [c for c in right.columns if c not in keys]
 
     # Case 1: the left start lies in the right interval.
-    left_points = _explode_blocks(left, _point_blocks(l_lo, F.col(top_level)))
-    right_tiles = _explode_blocks(right, _tiling_blocks(r_lo, r_hi))
+    left_points = _points(left, l_lo, F.col(top_level))
+    right_tiles = _tiles(right, r_lo, r_hi)
     # Case 2: the right start lies in the left interval, strictly after the left start.
-    right_points = _explode_blocks(right, _point_blocks(r_lo, F.col(top_level)))
-    left_tiles = _explode_blocks(left, _tiling_blocks(l_lo + 1, l_hi))
+    right_points = _points(right, r_lo, F.col(top_level))
+    left_tiles = _tiles(left, l_lo + 1, l_hi)
 
     left_cols = [c for c in left.columns if c not in keys and c != top_level]
 

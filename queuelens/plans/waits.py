@@ -149,6 +149,9 @@ def _pairs(groups: DataFrame, keys: list[str] = QUEUE_DAY) -> DataFrame:
     # window reuses the partitioning of the numbering window.
     top = F.max(F.greatest(F.coalesce(arrival_level, F.lit(0)), F.coalesce(service_level, F.lit(0))))
     groups = groups.withColumn("top_level", top.over(Window.partitionBy(*keys)))
+    # Both join cases read both sides; a reliable checkpoint (in the session's
+    # shared checkpoint folder) computes the slots once instead of four times.
+    groups = groups.checkpoint()
 
     arrivals = groups.filter(F.col("start_issued") < F.col("end_issued")).select(
         *keys,
