@@ -105,7 +105,9 @@ def overlap_join(
     left_cols = [c for c in left.columns if c not in keys and c != top_level]
 
     def join(a: DataFrame, b: DataFrame) -> DataFrame:
-        a, b = a.alias("_l"), b.alias("_r")
+        # Neither side has a size bound (one grows with the data times its
+        # levels), so the join is a sort-merge join, never a broadcast.
+        a, b = a.alias("_l").hint("merge"), b.alias("_r")
         cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
         cond += [F.col("_l._lvl") == F.col("_r._lvl"), F.col("_l._blk") == F.col("_r._blk")]
         return a.join(b, cond, "inner").select(
