@@ -13,29 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuelens.operators.filters import select_rows
 from queuelens.sources.snapshots import QUEUE_DAY
 
 #: Time order of snapshots within a queue-day; rows tied on all of these are interchangeable.
 TIME_ORDER = ["time_s", "served", "queue_length", "open_counters", "status"]
 
-#: Columns a poll state carries besides its order columns.
-STATE_VALUES = [
-    "time_s", "served", "queue_length", "open_counters", "status", "queue_name", "queue_letter", "current_ticket",
-]
+#: Values every poll state carries: what the slot and verdict steps read.
+STATE_VALUES = ["time_s", "served", "queue_length", "open_counters", "status", "queue_name"]
 
 
 def queue_day_window(keys: list[str] = QUEUE_DAY) -> Window:
     return Window.partitionBy(*keys)
 
 
-def number_states(df: DataFrame, order: list[str] = TIME_ORDER, keys: list[str] = QUEUE_DAY) -> DataFrame:
+def number_states(
+    df: DataFrame, order: list[str] = TIME_ORDER, keys: list[str] = QUEUE_DAY, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Collapse interchangeable rows into states and number them in ``order`` within each key.
 
-    Adds ``copies``, ``first_slot``, ``last_slot`` (the numbers of the state's
-    rows), ``is_last`` and ``next_*`` values of the following state.
-    Columns not in ``order`` break ties, so the numbering is deterministic.
+    A state is a distinct combination of ``order``, the columns every step
+    reads and ``extra`` columns a caller needs; it carries ``copies``,
+    ``first_slot`` and ``last_slot`` (the numbers of its rows), ``is_last`` and
+    ``next_*`` values of the following state.  Columns not in ``order`` break
+    ties, so the numbering is deterministic.
     """
-    carried = order + [c for c in STATE_VALUES if c not in order]
+    carried = order + [c for c in [*STATE_VALUES, *extra] if c not in order]
     states = df.groupBy(*keys, *carried).agg(F.count(F.lit(1)).alias("copies"))
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in carried])
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,16 +49,19 @@ def number_states(df: DataFrame, order: list[str] = TIME_ORDER, keys: list[str]
     return states.withColumns(nexts)
 
 
-def number_snapshots(df: DataFrame, order: list[str] = TIME_ORDER) -> DataFrame:
+def number_snapshots(df: DataFrame, order: list[str] = TIME_ORDER, **selectors) -> DataFrame:
     """Number every snapshot in its queue-day in time order, with the successor's number.
 
     One output row per input row; ``next_slot`` is null on the day's last row.
+    ``selectors`` (office, queue_id, date) filter the result; being window
+    keys, they are pushed below the window to the scan.
     """
     states = number_states(df, order)
     rows = states.withColumn("slot", F.explode(F.sequence(F.col("first_slot"), F.col("last_slot"))))
     last_row = F.col("is_last") & (F.col("slot") == F.col("last_slot"))
     rows = rows.withColumn("next_slot", F.when(~last_row, F.col("slot") + 1).cast("int"))
-    return rows.select(
+    out = rows.select(
         *QUEUE_DAY, "queue_name", "time_s", "served", "queue_length", "open_counters", "status",
         F.col("slot").cast("int").alias("slot"), "next_slot",
     )
+    return select_rows(out, **selectors)

@@ -191,16 +191,19 @@ SELECT office, queue_name, measure, CAST(sum(value) AS BIGINT) AS total FROM lon
 
 SNAPSHOTS_BY_LETTER = f"WITH {_E} SELECT * EXCLUDE (date_text) FROM enriched WHERE {_WINDOW} AND queue_letter = 'A'"
 
-_NUMBERED = f"""{_E},
+def _numbered(tie: str) -> str:
+    return f"""{_E},
 numbered AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY office, queue_id, date
       ORDER BY time_s NULLS LAST, served NULLS LAST, queue_length NULLS LAST, open_counters NULLS LAST,
-               status NULLS LAST, queue_name NULLS LAST, queue_letter NULLS LAST,
-               current_ticket NULLS LAST) AS INT) AS slot,
+               status NULLS LAST, queue_name NULLS LAST, {tie}) AS INT) AS slot,
     count(*) OVER (PARTITION BY office, queue_id, date) AS day_rows
   FROM enriched
 )"""
 
+
+_NUMBERED = _numbered("coalesce(current_ticket, '') = ''")
+
 NUMBER_SNAPSHOTS = f"""
 WITH {_NUMBERED}
 SELECT office, queue_id, date, queue_name, time_s, served, queue_length, open_counters, status, slot,
@@ -224,7 +227,8 @@ SELECT office, date, verdict, count(*) AS queue_days FROM e GROUP BY office, dat
 
 # Slots join each numbered row to the next one of its queue-day by number, as the
 # original analysis does, instead of using lead().
-_SLOTS = f"""{_NUMBERED},
+def _slots(numbered: str, successor: str) -> str:
+    return f"""{numbered},
 slots AS (
   SELECT x.office, x.queue_id, x.date, x.queue_name, x.slot, CAST(x.slot + 1 AS INT) AS next_slot,
     x.open_counters, x.time_s AS start_time_s, y.time_s AS end_time_s,
@@ -232,8 +236,8 @@ slots AS (
     x.served AS start_served, y.served AS end_served,
     x.queue_length AS start_queue_length, y.queue_length AS end_queue_length
   FROM numbered x JOIN numbered y
-    ON x.office IS NOT DISTINCT FROM y.office AND x.queue_id IS NOT DISTINCT FROM y.queue_id
-   AND x.date IS NOT DISTINCT FROM y.date AND y.slot = x.slot + 1
+    ON x.office IS NOT DISTINCT FROM y.office AND x.date IS NOT DISTINCT FROM y.date
+   AND {successor} AND y.slot = x.slot + 1
   WHERE x.open_counters > 0
 ),
 verdicts AS (SELECT office, queue_id, date, {_VERDICT} AS verdict,
@@ -260,6 +264,13 @@ pairs AS (
       OR (y.start_served < x.start_issued AND x.start_issued <= y.end_served))
 )"""
 
+
+_SLOTS = _slots(_NUMBERED, "x.queue_id IS NOT DISTINCT FROM y.queue_id")
+
+_LETTER_SLOTS = _slots(
+    _numbered("queue_letter NULLS LAST"), "x.queue_letter IS NOT DISTINCT FROM y.queue_letter"
+)
+
 SERVICE_SLOTS = f"WITH {_SLOTS} SELECT * FROM slots"
 
 MATCH_SLOTS = f"""
@@ -273,6 +284,12 @@ SELECT office, queue_id, date, min(queue_name) AS queue_name, mid_s, width_s, av
 FROM pairs GROUP BY office, queue_id, date, mid_s, width_s
 """
 
+WAIT_TIME_BY_SLOT_LETTER = f"""
+WITH {_LETTER_SLOTS}
+SELECT office, queue_id, date, min(queue_name) AS queue_name, mid_s, width_s, avg(wait_s) AS mean_wait_s
+FROM pairs GROUP BY office, queue_id, date, mid_s, width_s
+"""
+
 WAIT_BY_QUEUE_LENGTH = f"""
 WITH {_SLOTS}
 SELECT office, queue_id, start_queue_length, count(*) AS pairs, avg(wait_s) AS mean_wait_s
@@ -569,6 +586,7 @@ REFERENCE_SQL = {
     "service_slots": SERVICE_SLOTS,
     "match_slots": MATCH_SLOTS,
     "wait_time_by_slot": WAIT_TIME_BY_SLOT,
+    "wait_time_by_slot_letter": WAIT_TIME_BY_SLOT_LETTER,
     "wait_by_queue_length": WAIT_BY_QUEUE_LENGTH,
     "queue_day_wait_summary": QUEUE_DAY_WAIT_SUMMARY,
     "wait_time_by_hour": WAIT_TIME_BY_HOUR,

@@ -67,7 +67,7 @@ def _verdict_counts(agg) -> tuple[Column, Column, Column]:
     )
 
 
-def queue_day_eligibility(df: DataFrame) -> DataFrame:
+def queue_day_eligibility(df: DataFrame, **selectors) -> DataFrame:
     """Whether a wait can be estimated for each queue-day, judged on its staffed snapshots.
 
     ``unknown``: no staffed queue length is known to be non-zero and some are
@@ -75,12 +75,13 @@ def queue_day_eligibility(df: DataFrame) -> DataFrame:
     ``none_served``: every staffed row has served 0; otherwise ``ok``.
     """
     out = df.groupBy(*QUEUE_DAY).agg(*[c.alias(n) for c, n in zip(_verdict_counts(F.count_if), ("nz", "nl", "sv"))])
-    return out.select(*QUEUE_DAY, _verdict(F.col("nz"), F.col("nl"), F.col("sv")).alias("verdict"))
+    out = out.select(*QUEUE_DAY, _verdict(F.col("nz"), F.col("nl"), F.col("sv")).alias("verdict"))
+    return select_rows(out, **selectors)
 
 
-def _annotated_states(df: DataFrame, order: list[str]) -> DataFrame:
+def _annotated_states(df: DataFrame, order: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
     """Numbered states with the queue-day's verdict and display name, in one window stage."""
-    states = number_states(df, order)
+    states = number_states(df, order, extra=extra)
     day = queue_day_window()
     nz, nl, sv = (c.over(day) for c in _verdict_counts(lambda p: F.sum(F.when(p, 1).otherwise(0))))
     staffed_slot = F.when(_staffed(), F.col("first_slot"))
@@ -130,12 +131,27 @@ def _slot_groups(states: DataFrame) -> DataFrame:
     return slots.withColumn("weight", (F.col("slot_hi") - F.col("slot_lo") + 1).cast("long"))
 
 
-def service_slots(df: DataFrame, order: list[str] = TIME_ORDER) -> DataFrame:
-    """One row per staffed snapshot with a successor, with counters at both ends of its slot."""
-    groups = _slot_groups(_annotated_states(df, order))
+def _groups_for(df: DataFrame, successor: str, order: list[str]) -> DataFrame:
+    """Slot groups whose end is the next row of the queue-day (``id``) or of the letter (``letter``)."""
+    if successor == "id":
+        return _slot_groups(_annotated_states(df, order))
+    if successor == "letter":
+        if order != TIME_ORDER:
+            raise ValueError("slots linked by letter use the time order")
+        return _letter_slot_groups(df)
+    raise ValueError(f"unknown successor {successor!r}; use id or letter")
+
+
+def service_slots(df: DataFrame, successor: str = "id", order: list[str] = TIME_ORDER, **selectors) -> DataFrame:
+    """One row per staffed snapshot with a successor, with counters at both ends of its slot.
+
+    ``selectors`` (office, queue_id, date) filter the result; the filter
+    reaches the scan because they are keys of every step.
+    """
+    groups = _groups_for(df, successor, order)
     rows = groups.withColumn("slot", F.explode(F.sequence(F.col("slot_lo"), F.col("slot_hi"))))
     rows = rows.withColumn("next_slot", (F.col("slot") + 1).cast("int"))
-    return rows.select(*SLOT_COLUMNS)
+    return select_rows(rows.select(*SLOT_COLUMNS), **selectors)
 
 
 def _pairs(groups: DataFrame, keys: list[str] = QUEUE_DAY) -> DataFrame:
@@ -189,15 +205,16 @@ def _pairs(groups: DataFrame, keys: list[str] = QUEUE_DAY) -> DataFrame:
     )
 
 
-def match_slots(df: DataFrame, order: list[str] = TIME_ORDER) -> DataFrame:
+def match_slots(df: DataFrame, successor: str = "id", order: list[str] = TIME_ORDER, **selectors) -> DataFrame:
     """Every (arrival slot, service slot) pair of eligible queue-days that meets the test."""
-    pairs = _pairs(_slot_groups(_annotated_states(df, order)))
+    pairs = _pairs(_groups_for(df, successor, order))
     pairs = pairs.withColumn("arrival_slot", F.explode(F.sequence(F.col("x_slot_lo"), F.col("x_slot_hi"))))
     pairs = pairs.withColumn("service_slot", F.explode(F.sequence(F.col("y_slot_lo"), F.col("y_slot_hi"))))
-    return pairs.select(
+    out = pairs.select(
         *QUEUE_DAY, "arrival_slot", "service_slot", F.col("x_start").alias("start_time_s"),
         "mid_s", "width_s", "wait_s",
     )
+    return select_rows(out, **selectors)
 
 
 def _weighted_mean(value: str, weight: str = "weight") -> Column:
@@ -220,6 +237,7 @@ def wait_time_by_slot(
     office: str | None = None,
     queue_id: int | None = None,
     date: str | None = None,
+    successor: str = "id",
 ) -> DataFrame:
     """Estimated mean waiting time per arrival slot for every eligible queue-day.
 
@@ -227,7 +245,7 @@ def wait_time_by_slot(
     through the window, the join and the aggregate because they are keys of
     all three.
     """
-    out = mean_wait_per_slot(_pairs(_slot_groups(_annotated_states(df, order))))
+    out = mean_wait_per_slot(_pairs(_groups_for(df, successor, order)))
     return select_rows(out, office=office, queue_id=queue_id, date=date)
 
 
@@ -249,11 +267,13 @@ def _letter_slot_groups(df: DataFrame) -> DataFrame:
     number ranges rather than from expanding every row.
     """
     office_day = ["office", "date", "queue_letter"]
-    states = _annotated_states(df, TIME_ORDER)
+    states = _annotated_states(df, TIME_ORDER, extra=("queue_letter",))
     # Every range on either side is one state's range, so the largest state
     # of the office-day and letter bounds the levels of both sides.
     widest = F.max(span_level(grid_cell(F.col("first_slot")), grid_cell(F.col("last_slot"))))
     states = states.withColumn("top_level", widest.over(Window.partitionBy(*office_day)))
+    # Four join sides read the states; compute them once.
+    states = states.checkpoint()
     starts = states.filter(_staffed()).select(
         *office_day, "queue_id", "queue_name", "open_counters", "verdict", "day_queue_name",
         (F.col("first_slot") + 1).alias("succ_lo"), (F.col("last_slot") + 1).alias("succ_hi"),
@@ -396,15 +416,13 @@ def served_per_counter_hour(df: DataFrame) -> DataFrame:
 
 def counter_resets(df: DataFrame) -> DataFrame:
     """Snapshots whose served counter is lower than that of the previous snapshot of the queue-day."""
-    states = number_states(df)
+    ticket = F.col("current_ticket")
+    df = df.withColumn("blank", ticket.isNull() | (ticket == ""))
+    states = number_states(df, extra=("blank",))
     prev = F.lag("served").over(Window.partitionBy(*QUEUE_DAY).orderBy("first_slot"))
     states = states.withColumn("prev_served", prev)
     resets = states.filter(F.col("served") < F.col("prev_served"))
-    ticket = F.col("current_ticket")
-    return resets.select(
-        *QUEUE_DAY, F.col("first_slot").alias("slot"), "time_s", "prev_served", "served",
-        (ticket.isNull() | (ticket == "")).alias("blank"),
-    )
+    return resets.select(*QUEUE_DAY, F.col("first_slot").alias("slot"), "time_s", "prev_served", "served", "blank")
 
 
 def snapshot_gaps(df: DataFrame, max_gap_s: int = 900) -> DataFrame:
