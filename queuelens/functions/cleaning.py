@@ -55,17 +55,16 @@ def local_timestamp(date: Column, time_s: Column) -> Column:
     return F.timestamp_add("SECOND", time_s, date.cast("timestamp_ntz"))
 
 
-def instant_in_zone(local_ts: Column, tz: str = OFFICE_TZ) -> Column:
-    """Read a wall-clock timestamp in ``tz``; a time inside a spring-forward gap moves forward by the gap."""
-    return F.try_make_timestamp(
-        F.year(local_ts),
-        F.month(local_ts),
-        F.dayofmonth(local_ts),
-        F.hour(local_ts),
-        F.minute(local_ts),
-        F.second(local_ts).cast("decimal(16,6)"),
-        F.lit(tz),
-    )
+def instant_in_zone(date: Column, time_s: Column, tz: str = OFFICE_TZ) -> Column:
+    """The instant of a local date and time of day read in ``tz``.
+
+    A time inside a spring-forward gap moves forward by the gap; in a
+    fall-back overlap the earlier instant is taken.  The wall clock is first
+    written as seconds of a UTC clock, which ``to_utc_timestamp`` then reads
+    in ``tz``; the result does not depend on the session time zone.
+    """
+    wall_s = F.unix_date(date).cast("long") * 86400 + time_s
+    return F.to_utc_timestamp(F.timestamp_seconds(wall_s), tz)
 
 
 def weekday_number(date: Column) -> Column:

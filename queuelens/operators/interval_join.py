@@ -30,9 +30,13 @@ MAX_LEVEL = 41
 
 
 def grid_cell(v: Column) -> Column:
-    """Integer grid cell of a value; monotone, so overlap in values implies overlap in cells."""
+    """Integer grid cell of a value; monotone, so overlap in values implies overlap in cells.
+
+    A null value has no cell (``greatest`` and ``least`` skip nulls, so the
+    clamp alone would place it at the bottom of the grid).
+    """
     cell = F.floor(F.least(F.greatest(v, F.lit(-float(_HALF_RANGE))), F.lit(float(_HALF_RANGE - 1))))
-    return (cell + F.lit(_HALF_RANGE)).cast("long")
+    return F.when(v.isNotNull(), (cell + F.lit(_HALF_RANGE)).cast("long"))
 
 
 def span_level(lo_cell: Column, hi_cell: Column) -> Column:

@@ -79,7 +79,7 @@ def enrich_snapshots(raw: DataFrame, tz: str = OFFICE_TZ, keep: tuple[str, ...]
     ).withColumn("local_ts", local_timestamp(F.col("date"), F.col("time_s")))
     out = out.withColumns(
         {
-            "ts": instant_in_zone(F.col("local_ts"), tz),
+            "ts": instant_in_zone(F.col("date"), F.col("time_s"), tz),
             "served": served_from_ticket(F.col("current_ticket")),
             "weekday": weekday_name(F.col("date")),
             "weekday_no": weekday_number(F.col("date")),

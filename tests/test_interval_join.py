@@ -48,3 +48,14 @@ def test_overlap_join_plan_has_no_nested_loops(spark):
     right = df.select("k", F.col("lo").alias("c"), (F.col("lo") + 1).alias("d"), F.lit(3).alias("top_level"))
     plan = overlap_join(left, right, ["k"], ("a", "b"), ("c", "d"), "top_level")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_null_value_has_no_cell_and_no_level(spark):
+    df = spark.createDataFrame([(None, 5.0), (1.0, 4.0)], "lo double, hi double")
+    rows = df.select(
+        grid_cell(F.col("lo")).alias("cell"), span_level(grid_cell(F.col("lo")), grid_cell(F.col("hi"))).alias("lvl")
+    ).collect()
+    assert rows[0].cell is None
+    assert rows[1].lvl == 2  # cells 1..4: four cells, level floor(log2(4))
+    # A null bound must not widen the level ceiling of its key.
+    assert all(r.lvl is None or r.lvl < 40 for r in rows)
