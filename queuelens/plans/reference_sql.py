@@ -553,6 +553,72 @@ SELECT office, queue_id, queue_name, local_ts, status, open_counters, queue_leng
 ) WHERE rn = 1
 """
 
+def _csv_value(x: str) -> str:
+    """A written CSV field as its value: quoted text unquoted, bare NA or empty as null."""
+    return (
+        f"""CASE WHEN length({x}) >= 2 AND starts_with({x}, '"') AND ends_with({x}, '"')
+              THEN replace(substr({x}, 2, length({x}) - 2), '""', '"')
+              WHEN {x} = 'NA' OR {x} = '' THEN NULL ELSE {x} END"""
+    )
+
+
+def _csv_column(source: str, name: str, integer: str | None) -> str:
+    pos = f"list_position(names, '{source}')"
+    raw = f"CASE WHEN {pos} > 0 AND {pos} <= len(f) THEN f[{pos}] END"
+    value = _csv_value(f"({raw})")
+    if integer is None:
+        return f"{value} AS {name}"
+    return f"CASE WHEN regexp_full_match({value}, '[+-]?[0-9]+') THEN try_cast({value} AS {integer}) END AS {name}"
+
+
+#: Export lines split into written fields; copies of a (file, line number) are one line.
+_CSV_FIELDS = r"""
+lines AS (SELECT file_name, line_no, min(line) AS line FROM snapshot_lines GROUP BY file_name, line_no),
+split AS (SELECT file_name, line_no,
+    regexp_extract_all(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', ''),
+                       '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f
+  FROM lines),
+heads AS (SELECT file_name, list_transform(f, lambda x: """ + _csv_value("x") + r""") AS names
+  FROM split WHERE line_no = 1)"""
+
+INGEST_SNAPSHOT_CSV = f"""
+WITH {_CSV_FIELDS}
+SELECT file_name, line_no,
+  {_csv_column('name', 'office', None)},
+  {_csv_column('nazwaGrupy', 'queue_name', None)},
+  {_csv_column('idGrupy', 'queue_id', 'BIGINT')},
+  {_csv_column('literaGrupy', 'queue_letter', None)},
+  {_csv_column('date', 'date', None)},
+  {_csv_column('time', 'time', None)},
+  {_csv_column('status', 'status', 'INTEGER')},
+  {_csv_column('liczbaCzynnychStan', 'open_counters', 'INTEGER')},
+  {_csv_column('liczbaKlwKolejce', 'queue_length', 'INTEGER')},
+  {_csv_column('aktualnyNumer', 'current_ticket', None)}
+FROM split JOIN heads USING (file_name)
+WHERE line_no > 1
+"""
+
+_MERGED = ("office, queue_id, date, time, queue_name, queue_letter, status, open_counters, queue_length, "
+           "current_ticket")
+
+BUILD_SNAPSHOT_TABLE = f"""
+WITH candidates AS (
+  SELECT {_MERGED}, fetched_at AS stored_at, 'snapshots' AS source, 3 AS source_rank,
+         NULL AS file_name, NULL AS line_no FROM ({DEDUPE_SNAPSHOTS})
+  UNION ALL
+  SELECT {_MERGED}, received_at AS stored_at, 'feed' AS source, 2 AS source_rank,
+         NULL AS file_name, NULL AS line_no FROM ({INGEST_SNAPSHOT_FEED})
+  UNION ALL
+  SELECT {_MERGED}, NULL AS stored_at, 'csv' AS source, 1 AS source_rank, file_name, line_no
+  FROM ({INGEST_SNAPSHOT_CSV})
+)
+SELECT {_MERGED}, stored_at, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY office, queue_id, date, time
+      ORDER BY stored_at DESC NULLS LAST, source_rank DESC, file_name, line_no) AS rn
+  FROM candidates
+) WHERE rn = 1
+"""
+
 #: Reference SQL per job name.
 REFERENCE_SQL = {
     "enrich_snapshots": ENRICH,
@@ -609,6 +675,8 @@ REFERENCE_SQL = {
     "compact_snapshot_partitions": COMPACT_SNAPSHOT_PARTITIONS,
     "export_snapshot_csv": EXPORT_SNAPSHOT_CSV,
     "feed_parse_errors": FEED_PARSE_ERRORS,
+    "ingest_snapshot_csv": INGEST_SNAPSHOT_CSV,
+    "build_snapshot_table": BUILD_SNAPSHOT_TABLE,
     "ingest_snapshot_feed": INGEST_SNAPSHOT_FEED,
     "feed_delivery_latency": FEED_DELIVERY_LATENCY,
     "live_queue_state": LIVE_QUEUE_STATE,
