@@ -619,6 +619,33 @@ SELECT {_MERGED}, stored_at, source FROM (
 ) WHERE rn = 1
 """
 
+#: The ten source header names of an export, in their usual order.
+_KNOWN_NAMES = ("['name', 'nazwaGrupy', 'idGrupy', 'literaGrupy', 'date', 'time', 'status', "
+                "'liczbaCzynnychStan', 'liczbaKlwKolejce', 'aktualnyNumer']")
+
+CSV_FILE_MANIFEST = f"""
+WITH {_CSV_FIELDS},
+deliveries AS (SELECT file_name, count(*) FILTER (WHERE line_no = 1) AS deliveries
+  FROM snapshot_lines GROUP BY file_name),
+body AS (SELECT file_name, count(*) AS lines, bool_and(ends_with(line, chr(13))) AS crlf
+  FROM lines GROUP BY file_name),
+first_line AS (SELECT file_name,
+    regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS header,
+    starts_with(line, chr(65279)) AS has_bom
+  FROM lines WHERE line_no = 1),
+layout AS (SELECT file_name, len(names) AS header_fields,
+    CAST(len(list_filter(names, lambda n: NOT list_contains({_KNOWN_NAMES}, n))) AS INT) AS extra_columns,
+    list_filter(names, lambda n: list_contains({_KNOWN_NAMES}, n))
+      <> list_filter({_KNOWN_NAMES}, lambda k: list_contains(names, k)) AS reordered
+  FROM heads),
+short AS (SELECT s.file_name, count(*) FILTER (WHERE len(s.f) < layout.header_fields) AS short_rows
+  FROM split s JOIN layout USING (file_name) WHERE s.line_no > 1 GROUP BY s.file_name)
+SELECT file_name, coalesce(deliveries, 0) AS deliveries, lines, lines - 1 AS data_rows, header, has_bom, crlf,
+  extra_columns, reordered, coalesce(short_rows, 0) AS short_rows
+FROM body LEFT JOIN deliveries USING (file_name) LEFT JOIN first_line USING (file_name)
+  LEFT JOIN layout USING (file_name) LEFT JOIN short USING (file_name)
+"""
+
 #: Reference SQL per job name.
 REFERENCE_SQL = {
     "enrich_snapshots": ENRICH,
@@ -676,6 +703,7 @@ REFERENCE_SQL = {
     "export_snapshot_csv": EXPORT_SNAPSHOT_CSV,
     "feed_parse_errors": FEED_PARSE_ERRORS,
     "ingest_snapshot_csv": INGEST_SNAPSHOT_CSV,
+    "csv_file_manifest": CSV_FILE_MANIFEST,
     "build_snapshot_table": BUILD_SNAPSHOT_TABLE,
     "ingest_snapshot_feed": INGEST_SNAPSHOT_FEED,
     "feed_delivery_latency": FEED_DELIVERY_LATENCY,
