@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 #: Time zone of the offices' wall clocks.
 OFFICE_TZ = "Europe/Warsaw"
 
-#: English names of the working days, Monday first; weekends have no name.
-WORKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday"]
+#: English names of the days of the week, Monday first.
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+#: The working days; weekends have no working-day name.
+WORKDAY_NAMES = DAY_NAMES[:5]
 
 _TIME_TEXT = r"^[0-9]{1,2}:[0-9]{2}$"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -78,6 +81,17 @@ def weekday_name(date: Column) -> Column:
     return F.when(F.weekday(date) < 5, F.element_at(names, F.weekday(date) + 1))
 
 
+def day_of_week(date: Column) -> Column:
+    """1 for Monday to 7 for Sunday; null for a null date."""
+    return (F.weekday(date) + 1).cast("int")
+
+
+def day_name(date: Column) -> Column:
+    """English name of the day of the week; null for a null date."""
+    # Guarded: element_at over a literal array has returned the last name for a null index.
+    return F.when(date.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.weekday(date) + 1))
+
+
 def ticket_prefix(ticket: Column) -> Column:
     """The longest leading run of Unicode letters of a ticket, possibly empty."""
     return F.regexp_extract(ticket, r"^(\p{L}*)", 1)

@@ -120,6 +120,10 @@ def weekday_hour_queue_length(spark, tables_dir):
     return summaries.weekday_hour_queue_length(enriched(spark, tables_dir))
 
 
+def hourly_staffing_gap(spark, tables_dir):
+    return summaries.hourly_staffing_gap(enriched(spark, tables_dir))
+
+
 def daily_active_queues(spark, tables_dir):
     return summaries.daily_active_queues(enriched(spark, tables_dir))
 
@@ -226,6 +230,10 @@ def wait_time_by_hour(spark, tables_dir):
     return waits.wait_time_by_hour(waits.wait_time_by_slot(enriched(spark, tables_dir)))
 
 
+def wait_time_by_weekday(spark, tables_dir):
+    return waits.wait_time_by_weekday(waits.wait_time_by_slot(enriched(spark, tables_dir)))
+
+
 def office_wait_ranking(spark, tables_dir):
     return waits.office_wait_ranking(waits.wait_time_by_slot(enriched(spark, tables_dir)))
 

@@ -310,6 +310,22 @@ SELECT office, queue_id, CAST(floor(mid_s / 3600) AS INT) AS hour, count(*) AS s
 FROM w GROUP BY office, queue_id, hour
 """
 
+WAIT_TIME_BY_WEEKDAY = f"""
+WITH w AS ({WAIT_TIME_BY_SLOT})
+SELECT office, CAST(isodow(date) AS INT) AS day_no, dayname(date) AS day, count(*) AS slots,
+  count(DISTINCT date) AS days, avg(mean_wait_s) AS mean_wait_s, max(mean_wait_s) AS max_wait_s
+FROM w GROUP BY ALL
+"""
+
+HOURLY_STAFFING_GAP = f"""
+WITH {_E}
+SELECT office, CAST(isodow(date) AS INT) AS day_no, dayname(date) AS day, CAST(floor(time_s / 3600) AS INT) AS hour,
+  count(*) AS snapshots, avg(open_counters) AS mean_open_counters, avg(queue_length) AS mean_queue_length,
+  sum(queue_length) / sum(open_counters) FILTER (WHERE queue_length IS NOT NULL) AS waiting_per_counter
+FROM enriched WHERE open_counters > 0 AND date IS NOT NULL AND time_s IS NOT NULL
+GROUP BY ALL
+"""
+
 OFFICE_WAIT_RANKING = f"""
 WITH w AS ({WAIT_TIME_BY_SLOT}),
 o AS (SELECT office, avg(mean_wait_s) AS mean_wait_s, count(DISTINCT (queue_id, date)) AS queue_days
@@ -703,6 +719,8 @@ REFERENCE_SQL = {
     "export_snapshot_csv": EXPORT_SNAPSHOT_CSV,
     "feed_parse_errors": FEED_PARSE_ERRORS,
     "ingest_snapshot_csv": INGEST_SNAPSHOT_CSV,
+    "wait_time_by_weekday": WAIT_TIME_BY_WEEKDAY,
+    "hourly_staffing_gap": HOURLY_STAFFING_GAP,
     "csv_file_manifest": CSV_FILE_MANIFEST,
     "build_snapshot_table": BUILD_SNAPSHOT_TABLE,
     "ingest_snapshot_feed": INGEST_SNAPSHOT_FEED,

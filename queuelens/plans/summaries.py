@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuelens.functions.cleaning import day_name, day_of_week
 from queuelens.functions.stats import strict_mean, threshold_label
 from queuelens.operators.filters import WINDOW_END, WINDOW_START, open_snapshots, snapshots_between
 
@@ -154,6 +155,35 @@ def weekday_hour_queue_length(df: DataFrame) -> DataFrame:
     ).select("office", "weekday_no", "hour", "weekday", "n", "mean_queue_length")
 
 
+def hourly_staffing_gap(df: DataFrame) -> DataFrame:
+    """Staffed counters against people waiting, per office, day of week and hour, over all dates.
+
+    Over staffed snapshots: how many there were, their mean counters and
+    mean queue length, and ``waiting_per_counter``, the people waiting summed
+    over snapshots with a known length divided by the counters staffed in
+    those same snapshots, so a busy poll weighs more than an idle one.  An
+    hour where few counters serve long queues is where staffing lags demand.
+    """
+    rows = open_snapshots(df, "staffed").filter(F.col("date").isNotNull() & F.col("time_s").isNotNull())
+    rows = rows.withColumns(
+        {
+            "day_no": day_of_week(F.col("date")),
+            "day": day_name(F.col("date")),
+            "hour": F.floor(F.col("time_s") / 3600).cast("int"),
+        }
+    )
+    known = F.col("queue_length").isNotNull()
+    out = rows.groupBy("office", "day_no", "day", "hour").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("open_counters").alias("mean_open_counters"),
+        F.avg("queue_length").alias("mean_queue_length"),
+        (F.sum("queue_length") / F.sum(F.when(known, F.col("open_counters")))).alias("waiting_per_counter"),
+    )
+    return out.select(
+        "office", "day_no", "day", "hour", "snapshots", "mean_open_counters", "mean_queue_length", "waiting_per_counter"
+    )
+
+
 def daily_active_queues(df: DataFrame) -> DataFrame:
     """Queues each office ran each day, by the active test, the staffed test and at all."""
     rows = df.filter(F.col("queue_id").isNotNull())

@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuelens.functions.cleaning import day_name, day_of_week
 from queuelens.operators.filters import select_rows
 from queuelens.operators.interval_join import grid_cell, overlap_join, span_level
 from queuelens.operators.numbering import TIME_ORDER, number_states, queue_day_window
@@ -352,6 +353,22 @@ def wait_time_by_hour(waits: DataFrame) -> DataFrame:
     )
 
 
+def wait_time_by_weekday(waits: DataFrame) -> DataFrame:
+    """Estimated wait per office and day of week, pooled over dates, for planning by day.
+
+    Each arrival slot's mean wait counts once; ``days`` is the number of
+    dates that contribute and ``max_wait_s`` the longest slot estimate.
+    """
+    rows = waits.withColumns({"day_no": day_of_week(F.col("date")), "day": day_name(F.col("date"))})
+    out = rows.groupBy("office", "day_no", "day").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.countDistinct("date").alias("days"),
+        F.avg("mean_wait_s").alias("mean_wait_s"),
+        F.max("mean_wait_s").alias("max_wait_s"),
+    )
+    return out.select("office", "day_no", "day", "slots", "days", "mean_wait_s", "max_wait_s")
+
+
 def office_wait_ranking(waits: DataFrame) -> DataFrame:
     """Offices ranked by their mean estimated wait, longest first."""
     per_queue_day = waits.groupBy("office", "queue_id", "date").agg(

@@ -42,3 +42,13 @@ def test_dates_times_and_weekdays(spark):
 def test_every_row_is_kept(spark):
     rows = [row("10:00", "A1", 1, 1)] * 3 + [row("bad", None, None, None, date="x")]
     assert enriched(spark, rows).count() == 4
+
+
+def test_day_of_week_and_name_are_null_without_a_date(spark):
+    from pyspark.sql import functions as F
+
+    from queuelens.functions.cleaning import day_name, day_of_week
+
+    df = spark.createDataFrame([(dt.date(2025, 3, 9),), (dt.date(2025, 3, 10),), (None,)], "d date")
+    got = [(r.n, r.name) for r in df.select(day_of_week(F.col("d")).alias("n"), day_name(F.col("d")).alias("name")).collect()]
+    assert got == [(7, "Sunday"), (1, "Monday"), (None, None)]
