@@ -136,6 +136,10 @@ def queue_day_opening_hours(spark, tables_dir):
     return summaries.queue_day_opening_hours(enriched(spark, tables_dir))
 
 
+def queue_day_service_rate(spark, tables_dir):
+    return summaries.queue_day_service_rate(enriched(spark, tables_dir))
+
+
 def queue_day_issued_vs_served(spark, tables_dir):
     return summaries.queue_day_issued_vs_served(enriched(spark, tables_dir))
 

@@ -160,6 +160,15 @@ SELECT office, queue_id, date, min(time_s) AS first_time_s, max(time_s) AS last_
 FROM enriched WHERE {_ACTIVE} AND time_s IS NOT NULL GROUP BY office, queue_id, date
 """
 
+QUEUE_DAY_SERVICE_RATE = f"""
+WITH {_E}
+SELECT office, queue_id, date, min(time_s) AS first_time_s, max(time_s) AS last_time_s, max(served) AS served,
+  (max(time_s) - min(time_s)) / 3600.0 AS open_hours,
+  CASE WHEN max(time_s) > min(time_s) THEN max(served) / ((max(time_s) - min(time_s)) / 3600.0) END
+    AS served_per_open_hour
+FROM enriched WHERE {_ACTIVE} AND time_s IS NOT NULL GROUP BY office, queue_id, date
+"""
+
 QUEUE_DAY_ISSUED_VS_SERVED = f"""
 WITH {_E}
 SELECT office, queue_id, date, max(served + queue_length) AS max_issued, max(served) AS max_served,
@@ -720,6 +729,7 @@ REFERENCE_SQL = {
     "feed_parse_errors": FEED_PARSE_ERRORS,
     "ingest_snapshot_csv": INGEST_SNAPSHOT_CSV,
     "wait_time_by_weekday": WAIT_TIME_BY_WEEKDAY,
+    "queue_day_service_rate": QUEUE_DAY_SERVICE_RATE,
     "hourly_staffing_gap": HOURLY_STAFFING_GAP,
     "csv_file_manifest": CSV_FILE_MANIFEST,
     "build_snapshot_table": BUILD_SNAPSHOT_TABLE,

@@ -230,6 +230,27 @@ def queue_day_opening_hours(df: DataFrame) -> DataFrame:
     )
 
 
+def queue_day_service_rate(df: DataFrame) -> DataFrame:
+    """People served per hour of opening in each queue-day: the throughput side of the wait estimate.
+
+    Over active snapshots with a known time: the day's highest ticket served
+    and the span from the first to the last of them.  The rate is null when
+    the span is zero (a single active poll).
+    """
+    rows = open_snapshots(df, "active").filter(F.col("time_s").isNotNull())
+    out = rows.groupBy("office", "queue_id", "date").agg(
+        F.min("time_s").alias("first_time_s"),
+        F.max("time_s").alias("last_time_s"),
+        F.max("served").alias("served"),
+    )
+    open_hours = (F.col("last_time_s") - F.col("first_time_s")) / 3600.0
+    return out.select(
+        "office", "queue_id", "date", "first_time_s", "last_time_s", "served",
+        open_hours.alias("open_hours"),
+        F.when(open_hours > 0, F.col("served") / open_hours).alias("served_per_open_hour"),
+    )
+
+
 def queue_day_issued_vs_served(df: DataFrame) -> DataFrame:
     """Highest ticket issued against highest ticket served per queue-day, and the difference."""
     issued = F.col("served") + F.col("queue_length")
