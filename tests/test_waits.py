@@ -110,3 +110,20 @@ def test_matches_brute_force(spark, polls):
     rows = [row(f"{p['t'] // 3600}:{p['t'] % 3600 // 60:02d}", f"A{p['s']:03d}", p["q"], p["c"]) for p in polls]
     got = [(m, w, round(v, 6)) for m, w, v in _waits(waits.wait_time_by_slot(enriched(spark, rows)))]
     assert got == brute_force_waits(polls)
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from queuelens.plans import jobs
+    from queuelens.sources.snapshots import enrich_snapshots
+
+    tables_dir = os.path.join(data_root, "odd")
+    raw = jobs.snapshots(spark, tables_dir)
+    shuffled = raw.orderBy(F.rand(11)).repartition(5)
+    for run in (waits.wait_time_by_slot, number_snapshots):
+        a = sorted(map(tuple, run(enrich_snapshots(raw)).collect()), key=str)
+        b = sorted(map(tuple, run(enrich_snapshots(shuffled)).collect()), key=str)
+        assert a == b
