@@ -189,8 +189,8 @@ def _failed_lines(data: np.ndarray, lines: Words, line_words: np.ndarray, rules:
 def _without(data: np.ndarray, offsets: np.ndarray, lines: Words, failed: np.ndarray, kept: np.ndarray) -> pa.Array:
     """Each kept text without its failed lines, their newlines included."""
     change = np.zeros(len(data) + 2, np.int64)
-    np.add.at(change, lines.starts[failed], 1)
-    np.add.at(change, np.minimum(lines.ends[failed] + 1, offsets[np.searchsorted(offsets, lines.ends[failed])]), -1)
+    change[lines.starts[failed]] += 1
+    np.subtract.at(change, np.minimum(lines.ends[failed] + 1, offsets[np.searchsorted(offsets, lines.ends[failed])]), 1)
     stay = np.cumsum(change[: len(data)]) == 0
     sizes = _running(stay)[offsets]
     full = pa.LargeStringArray.from_buffers(len(kept), pa.py_buffer(sizes), pa.py_buffer(data[stay]))

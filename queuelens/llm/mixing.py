@@ -148,3 +148,18 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes of each document, with source weights 3, 1, 2."""
     mixed = mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"), (3, 1, 2))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
+
+
+def repeat_documents(documents: DataFrame, weights: Iterable[float], budget_share: float = 1.5) -> DataFrame:
+    """The documents with all their columns, each as often as the mix takes it.
+
+    Documents without words take no budget and stay once.  Rows that share an id are
+    taken as often as the first of them.
+    """
+    times = mix_sources(documents, weights, budget_share)
+    times = times.groupBy(F.col("doc_id").alias("mixed_id")).agg(
+        F.max(F.when(F.col("size") > 0, F.col("times")).otherwise(1)).alias("mixed_times")
+    )
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long").alias("mixed_id"))
+    rows = rows.join(times, "mixed_id").filter("mixed_times > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("mixed_times").cast("int")))).select("row.*")
