@@ -15,7 +15,9 @@ least ``percent`` / 100, and linked documents form groups.
    the list's first set and the block before it.  The groups found so far answer for
    their members: what is left to compare in a long list is only pairs from different
    groups, so a large group of near copies costs few comparisons per member.
-5. Every candidate pair is checked on the whole texts.
+5. Each set has a parity sketch: bits that flip once for every shingle hashed to them.  Two
+   sketches differ in at most as many bits as the sets have unshared shingles, so pairs that
+   differ in more than a link allows are skipped; the others are checked on the whole texts.
 
 The order of shingles only affects speed.  Null texts and texts without words have an
 empty set, link with nothing and form groups of their own.  Rows repeated with one id
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.llm.groups import linked_groups
@@ -71,28 +73,39 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Parity of the shingles hashed to each bit; between two and four bits a shingle."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the shorter."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    b = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and fingerprint; at the end this task's shingle counts, in pieces."""
+    """Each document's set size, fingerprint and sketch; at the end this task's shingle counts, in pieces."""
     counts = np.zeros(1 << COUNT_BITS, np.uint32)
     for batch in batches:
         for part in text_slices(batch, "text"):
             sets = list(shingle_sets(part.column("text")))
             counts += np.bincount(_cells(np.concatenate(sets)), minlength=1 << COUNT_BITS).astype(np.uint32)
             columns = [part.column("doc_id"), [len(s) for s in sets], [_fingerprint(s) if len(s) else None for s in sets]]
-            none = pa.nulls(part.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64()))]
-                + [none.cast(pa.int32()), none.cast(pa.binary())],
-                PROFILE,
-            )
+            columns = [pa.array(column, pa.int64()) for column in columns]
+            sketches = pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(sets), pa.int32()), sketches], PROFILE)
     counts = np.minimum(counts, 255).astype(np.uint8)
     for piece, cells in enumerate(counts.reshape(-1, 1 << PIECE_BITS)):
         packed = zlib.compress(cells.tobytes(), 1)
-        none = pa.nulls(1).cast(pa.int64())
+        none = pa.nulls(1, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array([piece], pa.int32()), pa.array([packed])], PROFILE)
 
 
-PROFILE = ["doc_id", "n_shingles", "set_id", "piece", "counts"]
+PROFILE = ["doc_id", "n_shingles", "set_id", "piece", "packed"]
 
 
 def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +235,16 @@ def _pairs_between_groups(entries: DataFrame, groups: DataFrame, percent: int) -
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
+def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches differ in no more bits than a link allows."""
+    for batch in batches:
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+        differ = np.array([_differing_bits(a, b) for a, b in sketches], np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * sizes
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
 def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs ``a``, ``b`` whose texts link; pairs with one ``a`` that follow each other build its set once."""
     last, left = None, None
@@ -238,8 +261,11 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidate ``pairs`` that link, by their whole texts."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    """The candidate ``pairs`` that link, by their whole texts where their sketches allow it."""
+    side = lambda name: sets.select(*[F.col(c).alias(n) for c, n in (("set_id", name), ("size", f"size_{name}"), ("sketch", f"sketch_{name}"))])
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = stored(pairs.mapInArrow(lambda batches: _close(batches, percent), "a long, b long"), "near_duplicates")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
     texts = stored(documents.join(needed, "doc_id").select("set_id", "text"), "near_duplicates")
     side = lambda name: texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
     pairs = pairs.join(side("b"), "b").join(side("a"), "a")
@@ -250,12 +276,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the document's group."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(
-        documents.mapInArrow(_profiles, "doc_id long, n_shingles long, set_id long, piece int, counts binary"),
+        documents.mapInArrow(_profiles, "doc_id long, n_shingles long, set_id long, piece int, packed binary"),
         "near_duplicates",
     )
-    rank = _shingle_ranks(profiles.filter("piece is not null").select("piece", "counts"))
-    profiles = profiles.filter("piece is null").select("doc_id", "n_shingles", "set_id")
-    sets = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    rank = _shingle_ranks(profiles.filter("piece is not null").select("piece", "packed"))
+    profiles = profiles.filter("piece is null").drop("piece")
+    sets = profiles.filter("set_id is not null").groupBy("set_id")
+    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("packed").alias("sketch"))
+    profiles = profiles.drop("packed")
 
     entries = documents.mapInArrow(
         lambda batches: _index_entries(batches, rank, percent), "shingle long, set_id long, size int, position int"
