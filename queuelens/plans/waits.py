@@ -20,8 +20,7 @@ the estimate stays comparable with earlier analyses.
 
 All queue-days are estimated in one plan.  Interchangeable repeated rows are
 collapsed before the first shuffle and carried as weights, and pairs come
-from :func:`queuelens.operators.interval_join.overlap_join`, so a queue-day
-is never expanded into all its pairs.
+from a join on the queue-day with the test as its condition.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.cleaning import day_name, day_of_week
 from queuelens.operators.filters import select_rows
-from queuelens.operators.interval_join import grid_cell, overlap_join, span_level
 from queuelens.operators.numbering import TIME_ORDER, number_states, queue_day_window
 from queuelens.sources.snapshots import QUEUE_DAY
 
@@ -143,13 +141,22 @@ def _groups_for(df: DataFrame, successor: str, order: list[str]) -> DataFrame:
     raise ValueError(f"unknown successor {successor!r}; use id or letter")
 
 
+def _selected_groups(df: DataFrame, successor: str, order: list[str], selectors: dict) -> DataFrame:
+    """Slot groups of the selected rows, filtered before they are numbered.
+
+    With slots linked by letter, queues of an office-day mix, so ``queue_id`` filters the result instead.
+    """
+    early = {k: v for k, v in selectors.items() if successor == "id" or k != "queue_id"}
+    return _groups_for(select_rows(df, **early), successor, order)
+
+
 def service_slots(df: DataFrame, successor: str = "id", order: list[str] = TIME_ORDER, **selectors) -> DataFrame:
     """One row per staffed snapshot with a successor, with counters at both ends of its slot.
 
     ``selectors`` (office, queue_id, date) filter the result; the filter
     reaches the scan because they are keys of every step.
     """
-    groups = _groups_for(df, successor, order)
+    groups = _selected_groups(df, successor, order, selectors)
     rows = groups.withColumn("slot", F.explode(F.sequence(F.col("slot_lo"), F.col("slot_hi"))))
     rows = rows.withColumn("next_slot", (F.col("slot") + 1).cast("int"))
     return select_rows(rows.select(*SLOT_COLUMNS), **selectors)
@@ -158,27 +165,14 @@ def service_slots(df: DataFrame, successor: str = "id", order: list[str] = TIME_
 def _pairs(groups: DataFrame, keys: list[str] = QUEUE_DAY) -> DataFrame:
     """Arrival and service slot groups of eligible queue-days that meet the three-clause test."""
     groups = groups.filter(F.col("verdict") == "ok")
-    lo = F.least("start_served", "end_served")
-    hi = F.greatest("start_served", "end_served")
-    arrival_level = span_level(grid_cell(F.col("start_issued")), grid_cell(F.col("end_issued")))
-    service_level = span_level(grid_cell(lo), grid_cell(hi))
-    # Both sides are cut at levels up to the queue-day's largest span; the
-    # window reuses the partitioning of the numbering window.
-    top = F.max(F.greatest(F.coalesce(arrival_level, F.lit(0)), F.coalesce(service_level, F.lit(0))))
-    groups = groups.withColumn("top_level", top.over(Window.partitionBy(*keys)))
-    # Both join cases read both sides; a reliable checkpoint (in the session's
-    # shared checkpoint folder) computes the slots once instead of four times.
-    groups = groups.checkpoint()
-
     arrivals = groups.filter(F.col("start_issued") < F.col("end_issued")).select(
-        *keys,
+        *[F.col(k).alias(f"x_{k}") for k in keys],
         F.col("day_queue_name").alias("x_queue_name"),
         F.col("slot_lo").alias("x_slot_lo"), F.col("slot_hi").alias("x_slot_hi"),
         F.col("weight").alias("x_weight"),
         F.col("start_time_s").alias("x_start"), F.col("end_time_s").alias("x_end"),
         F.col("start_issued").alias("a"), F.col("end_issued").alias("b"),
         F.col("start_queue_length").alias("x_start_queue_length"),
-        "top_level",
     )
     services = groups.select(
         *keys,
@@ -186,13 +180,13 @@ def _pairs(groups: DataFrame, keys: list[str] = QUEUE_DAY) -> DataFrame:
         F.col("weight").alias("y_weight"),
         F.col("start_time_s").alias("y_start"), F.col("end_time_s").alias("y_end"),
         F.col("start_served").alias("s"), F.col("end_served").alias("e"),
-        lo.alias("y_lo"), hi.alias("y_hi"),
-        "top_level",
     )
-    pairs = overlap_join(arrivals, services, keys, ("a", "b"), ("y_lo", "y_hi"), "top_level")
     a, b, s, e = (F.col(c) for c in "abse")
     meets = (a < b) & (((a < s) & (e < b)) | ((s <= b) & (b < e)) | ((s < a) & (a <= e)))
-    pairs = pairs.filter(meets)
+    for key in keys:
+        meets &= F.col(f"x_{key}").eqNullSafe(F.col(key))
+    # Polls per day bound the slots of one queue-day, so its pairs are few and more data only adds queue-days.
+    pairs = arrivals.join(services, meets)
     mid_x = (F.col("x_start") + F.col("x_end")) / 2
     mid_y = (F.col("y_start") + F.col("y_end")) / 2
     wait = mid_y - mid_x
@@ -208,7 +202,7 @@ def _pairs(groups: DataFrame, keys: list[str] = QUEUE_DAY) -> DataFrame:
 
 def match_slots(df: DataFrame, successor: str = "id", order: list[str] = TIME_ORDER, **selectors) -> DataFrame:
     """Every (arrival slot, service slot) pair of eligible queue-days that meets the test."""
-    pairs = _pairs(_groups_for(df, successor, order))
+    pairs = _pairs(_selected_groups(df, successor, order, selectors))
     pairs = pairs.withColumn("arrival_slot", F.explode(F.sequence(F.col("x_slot_lo"), F.col("x_slot_hi"))))
     pairs = pairs.withColumn("service_slot", F.explode(F.sequence(F.col("y_slot_lo"), F.col("y_slot_hi"))))
     out = pairs.select(
@@ -242,12 +236,11 @@ def wait_time_by_slot(
 ) -> DataFrame:
     """Estimated mean waiting time per arrival slot for every eligible queue-day.
 
-    Selectors filter the result only; Catalyst pushes them down to the scan
-    through the window, the join and the aggregate because they are keys of
-    all three.
+    Selectors filter the snapshots before they are numbered, so they reach the scan.
     """
-    out = mean_wait_per_slot(_pairs(_groups_for(df, successor, order)))
-    return select_rows(out, office=office, queue_id=queue_id, date=date)
+    selectors = {"office": office, "queue_id": queue_id, "date": date}
+    out = mean_wait_per_slot(_pairs(_selected_groups(df, successor, order, selectors)))
+    return select_rows(out, **selectors)
 
 
 def wait_by_queue_length(df: DataFrame) -> DataFrame:
@@ -264,33 +257,29 @@ def _letter_slot_groups(df: DataFrame) -> DataFrame:
 
     A staffed row numbered n in its own queue-day ends a slot at every row of
     the same office, date and letter numbered n + 1, in any queue.  A state's
-    rows hold a range of numbers, so the ends come from an overlap join of
-    number ranges rather than from expanding every row.
+    rows hold a range of numbers, so the ends are the states of that letter whose
+    range of numbers overlaps, rather than every row.
     """
     office_day = ["office", "date", "queue_letter"]
     states = _annotated_states(df, TIME_ORDER, extra=("queue_letter",))
-    # Every range on either side is one state's range, so the largest state
-    # of the office-day and letter bounds the levels of both sides.
-    widest = F.max(span_level(grid_cell(F.col("first_slot")), grid_cell(F.col("last_slot"))))
-    states = states.withColumn("top_level", widest.over(Window.partitionBy(*office_day)))
-    # Four join sides read the states; compute them once.
-    states = states.checkpoint()
     starts = states.filter(_staffed()).select(
         *office_day, "queue_id", "queue_name", "open_counters", "verdict", "day_queue_name",
         (F.col("first_slot") + 1).alias("succ_lo"), (F.col("last_slot") + 1).alias("succ_hi"),
         F.col("time_s").alias("start_time_s"), F.col("served").alias("start_served"),
-        F.col("queue_length").alias("start_queue_length"), "top_level",
+        F.col("queue_length").alias("start_queue_length"),
     )
     ends = states.select(
-        *office_day,
+        *[F.col(k).alias(f"end_{k}") for k in office_day],
         F.col("first_slot").alias("end_lo"), F.col("last_slot").alias("end_hi"),
         F.col("time_s").alias("end_time_s"), F.col("served").alias("end_served"),
-        F.col("queue_length").alias("end_queue_length"), "top_level",
+        F.col("queue_length").alias("end_queue_length"),
     )
-    joined = overlap_join(starts, ends, office_day, ("succ_lo", "succ_hi"), ("end_lo", "end_hi"), "top_level")
+    overlap = (F.col("succ_lo") <= F.col("end_hi")) & (F.col("end_lo") <= F.col("succ_hi"))
+    for key in office_day:
+        overlap &= F.col(key).eqNullSafe(F.col(f"end_{key}"))
+    joined = starts.join(ends, overlap)
     succ_lo = F.greatest("succ_lo", "end_lo")
     succ_hi = F.least("succ_hi", "end_hi")
-    joined = joined.filter(succ_lo <= succ_hi)
     return joined.select(
         "office", "queue_id", "date", "queue_name", "open_counters", "verdict", "day_queue_name",
         (succ_lo - 1).cast("int").alias("slot_lo"), (succ_hi - 1).cast("int").alias("slot_hi"),

@@ -22,6 +22,12 @@ def test_office_selector_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(office), EqualTo(office,x)]" in plan
 
 
+def test_wait_selector_reaches_the_scan(spark, data_root):
+    e = jobs.enriched(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(waits.wait_time_by_slot(e, office="x"))
+    assert plan.count("PushedFilters: [IsNotNull(office), EqualTo(office,x)]") == plan.count("FileScan")
+
+
 def test_summary_scans_only_needed_columns(spark, data_root):
     e = jobs.enriched(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(summaries.office_daily_queue_length(e))
