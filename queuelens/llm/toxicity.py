@@ -32,6 +32,9 @@ from queuelens.llm.words import SPACE, mix, text_buffer, text_slices
 ORDERS = (4, 5, 6)
 HASH_BITS = 20
 
+#: Bytes of text handled at once; each takes about a hundred bytes of memory meanwhile.
+SLICE_BYTES = 1 << 19
+
 #: Lower case of each character of the basic plane that has a single one.
 _LOWER = np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(1 << 16)], np.uint32)
 
@@ -86,7 +89,7 @@ def fit_toxicity(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << HASH_BITS), np.int64)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 text, slots = features_of(part.column("text"))
                 toxic = part.column("toxic").to_numpy()[text]
                 for k in (0, 1):
@@ -105,7 +108,7 @@ def fit_toxicity(
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = _marked(features)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 text, slots = features_of(part.column("text"), chosen)
                 ids = np.searchsorted(features, slots).astype(np.int32)
                 cut = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
@@ -146,7 +149,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = weight_table(model)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 scores = scores_of(part.column("text"), model, weights)
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "score": scores})
 
@@ -159,7 +162,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = weight_table(model)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 yield part.filter(pa.array(scores_of(part.column("text"), model, weights) < threshold))
 
     return documents.mapInArrow(clean, documents.schema)
