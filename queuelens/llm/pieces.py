@@ -36,7 +36,7 @@ MARK = "▁"
 NEVER = float("inf")
 
 #: Distinct words whose pieces a task remembers between batches.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 200_000
 
 
 @dataclass
@@ -284,7 +284,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 20):
                 texts = part.column("text").fill_null("")
                 tokens = encoder.encode(texts)
                 exact = pc.equal(pa.array(decode_pieces(tokens, vocabulary), texts.type), texts)
