@@ -38,6 +38,9 @@ NEVER = float("inf")
 #: Distinct words whose pieces a task remembers between batches.
 MEMORY_WORDS = 200_000
 
+#: Bytes of text handled at once; each takes about sixty bytes of memory meanwhile.
+SLICE_BYTES = 1 << 18
+
 
 @dataclass
 class Vocabulary:
@@ -284,7 +287,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            for part in text_slices(batch, "text", 1 << 20):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 texts = part.column("text").fill_null("")
                 tokens = encoder.encode(texts)
                 exact = pc.equal(pa.array(decode_pieces(tokens, vocabulary), texts.type), texts)

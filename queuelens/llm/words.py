@@ -17,6 +17,9 @@ import pyarrow as pa
 #: Bytes of text handled at once; a longer single text is handled alone.
 CHUNK_BYTES = 4 << 20
 
+#: Bytes of text whose words are named at once; it sets the size of the tables of powers.
+NAMED_BYTES = 1 << 17
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -102,7 +105,7 @@ def word_names(words: Words) -> np.ndarray:
     word = 0
     while word < len(names):
         base = words.starts[word]
-        end = max(int(np.searchsorted(words.ends, base + CHUNK_BYTES, "right")), word + 1)
+        end = max(int(np.searchsorted(words.ends, base + NAMED_BYTES, "right")), word + 1)
         starts, ends = words.starts[word:end] - base, words.ends[word:end] - base
         up, down = _powers(int(ends[-1]))
         total = np.zeros(int(ends[-1]) + 1, np.uint64)
@@ -135,7 +138,7 @@ def _powers(size: int) -> list[np.ndarray]:
     if len(_power_tables[0]) < size:
         inverse = pow(_PRIME, -1, 2**64)
         for k, base in enumerate((_PRIME, inverse)):
-            table = np.full(max(size, CHUNK_BYTES), base, np.uint64)
+            table = np.full(max(size, NAMED_BYTES), base, np.uint64)
             table[0] = 1
             _power_tables[k] = np.cumprod(table, dtype=np.uint64)
     return [table[:size] for table in _power_tables]
