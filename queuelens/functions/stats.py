@@ -20,8 +20,3 @@ def strict_mean(c: Column | str) -> Column:
 def threshold_label(value: Column, name: Column, above: float) -> Column:
     """``name`` when ``value`` is strictly above ``above``, '' when not, null when value is null."""
     return F.when(value > above, name).when(value <= above, F.lit(""))
-
-
-def all_equal_zero(c: Column) -> Column:
-    """True when no row has a value other than 0 (also true for no rows)."""
-    return F.count_if(c != 0) == 0

@@ -188,24 +188,11 @@ def match_slots(spark, tables_dir):
     return waits.match_slots(enriched(spark, tables_dir))
 
 
-WAIT_SCHEMA = T.StructType(
-    [
-        T.StructField("office", T.StringType()),
-        T.StructField("queue_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("queue_name", T.StringType()),
-        T.StructField("mid_s", T.DoubleType()),
-        T.StructField("width_s", T.IntegerType()),
-        T.StructField("mean_wait_s", T.DoubleType()),
-    ]
-)
-
-
 def wait_time_by_slot(spark, tables_dir):
     """The flagship estimate, written as a table partitioned by date and read back."""
     path = tables.run_dir(spark, "wait_time_by_slot")
     tables.write_partitioned(waits.wait_time_by_slot(enriched(spark, tables_dir)), path, "date", ["office", "queue_id"])
-    return tables.read_table(spark, path, WAIT_SCHEMA)
+    return tables.read_table(spark, path, waits.WAIT_SCHEMA)
 
 
 def wait_time_by_slot_letter(spark, tables_dir):
@@ -364,14 +351,13 @@ def feed_delivery_latency(spark, tables_dir):
 
 
 def build_snapshot_table(spark, tables_dir):
-    """Merge stored snapshots, CSV exports and the JSON feed into one table; upsert twice to show it is stable."""
+    """Merge stored snapshots, CSV exports and the JSON feed into one table."""
     from queuelens.plans import maintenance
 
     base = tables.run_dir(spark, "build_snapshot_table")
     csv_rows = csv_lines.ingest_snapshot_csv(lines(spark, tables_dir))
     feed_rows = feed.ingest_snapshot_feed(deliveries(spark, tables_dir))
-    for attempt in ("first", "again"):
-        maintenance.build_snapshot_table(
-            spark, snapshots(spark, tables_dir), csv_rows, feed_rows, f"{base}/table", f"{base}/staging_{attempt}"
-        )
+    maintenance.build_snapshot_table(
+        spark, snapshots(spark, tables_dir), csv_rows, feed_rows, f"{base}/table", f"{base}/staging"
+    )
     return maintenance.read_merged_table(spark, f"{base}/table")

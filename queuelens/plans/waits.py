@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuelens.functions.cleaning import day_name, day_of_week
 from queuelens.operators.filters import select_rows
@@ -34,18 +35,31 @@ from queuelens.operators.numbering import TIME_ORDER, number_states, queue_day_w
 from queuelens.sources.snapshots import QUEUE_DAY
 
 
-
 def _staffed() -> Column:
     """Counters are staffed; a missing count is not."""
     return F.coalesce(F.col("open_counters") > 0, F.lit(False))
 
+
 SLOT_COLUMNS = [
     "office", "queue_id", "date", "queue_name", "slot", "next_slot", "open_counters",
     "start_time_s", "end_time_s", "start_issued", "end_issued", "start_served", "end_served",
     "start_queue_length", "end_queue_length",
 ]
 
-WAIT_COLUMNS = ["office", "queue_id", "date", "queue_name", "mid_s", "width_s", "mean_wait_s"]
+#: Columns of the wait estimate.
+WAIT_SCHEMA = T.StructType(
+    [
+        T.StructField("office", T.StringType()),
+        T.StructField("queue_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("queue_name", T.StringType()),
+        T.StructField("mid_s", T.DoubleType()),
+        T.StructField("width_s", T.IntegerType()),
+        T.StructField("mean_wait_s", T.DoubleType()),
+    ]
+)
+
+WAIT_COLUMNS = WAIT_SCHEMA.fieldNames()
 
 
 def _verdict(nonzero_length: Column, null_length: Column, served_nonzero: Column) -> Column:

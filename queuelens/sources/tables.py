@@ -61,12 +61,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def try_read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """As :func:`read_table`, or None when nothing has been written at ``path`` yet."""
+    """As :func:`read_table`, or None when nothing has been written at ``path`` yet.
+
+    Any other failure is raised: taken for a missing table, it would let an
+    upsert overwrite stored rows.
+    """
     try:
-        df = read_table(spark, path, schema)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -101,14 +105,18 @@ def upsert_partitions(
     Within touched partitions the winner per key follows ``order`` (see
     :func:`pick_winner`), so re-applying the same rows changes nothing.
     When ``replace_keys`` is given, existing rows whose key columns match it
-    are dropped first, so those groups are replaced rather than merged.  The
-    merged partitions are written to ``staging`` first and then swapped in
+    are dropped first, so those groups are replaced rather than merged.
+    Against a stored table, ``rows`` are computed once, into a folder beside
+    ``staging``, and read from there.  The merged partitions are written to ``staging`` first and then swapped in
     with a dynamic partition overwrite, because Spark cannot overwrite a path
     it is reading in the same job.
     """
     existing = try_read_table(spark, path, schema)
-    touched = rows.select(partition_col).distinct()
     if existing is not None:
+        incoming = f"{staging}_incoming"
+        rows.write.mode("overwrite").parquet(incoming)
+        rows = spark.read.schema(rows.schema).parquet(incoming)
+        touched = rows.select(partition_col).distinct()
         current = existing.join(touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
         if replace_keys is not None:
             rk = replace_keys.columns

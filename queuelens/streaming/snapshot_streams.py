@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from queuelens.operators.filters import open_snapshots
 from queuelens.plans import summaries, waits
+from queuelens.plans.waits import WAIT_SCHEMA
 from queuelens.sources import feed, tables
 from queuelens.sources.snapshots import QUEUE_DAY, SNAPSHOT_SCHEMA, enrich_snapshots
 
@@ -126,7 +128,7 @@ def read_state_table(spark: SparkSession, table_path: str) -> DataFrame:
     return tables.read_table(spark, table_path, STATE_SCHEMA).drop("bucket")
 
 
-# Queue-day results recomputed for the queue-days a batch touches.
+# Queue-day results replaced for the queue-days a batch touches.
 
 RAW_SCHEMA = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
@@ -139,42 +141,26 @@ def _append_raw(batch: DataFrame, batch_id: int, raw_path: str) -> None:
     )
 
 
+def _is_touched_day(day: Column, touched: DataFrame) -> Column:
+    """Whether ``day`` is a date of the touched queue-days, null included.
+
+    The distinct dates of one batch are few; listing them lets Spark prune date partitions.
+    """
+    days = [r[0] for r in touched.select("date").distinct().collect()]
+    wanted = day.isin([d for d in days if d is not None])
+    return wanted | day.isNull() if None in days else wanted
+
+
 def _touched_rows(spark: SparkSession, batch: DataFrame, raw_path: str) -> tuple[DataFrame, DataFrame]:
     """(queue-days the batch touches, every stored row of those queue-days, cleaned)."""
     touched = enrich_snapshots(batch).select(*QUEUE_DAY).distinct()
-    # The distinct dates of one batch are few; listing them lets Spark prune date partitions.
-    days = [r[0] for r in touched.select("date").distinct().collect()]
     raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*[f.name for f in SNAPSHOT_SCHEMA.fields])
     parsed = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date("date", "yyyy-M-d"))
-    wanted = parsed.isin([d for d in days if d is not None])
-    if None in days:
-        wanted = wanted | parsed.isNull()
-    rows = enrich_snapshots(raw.filter(wanted))
+    rows = enrich_snapshots(raw.filter(_is_touched_day(parsed, touched)))
     cond = [rows[k].eqNullSafe(touched[k]) for k in QUEUE_DAY]
     return touched, rows.join(touched, cond, "left_semi")
 
 
-def _queue_day_stream(
-    spark: SparkSession,
-    source_dir: str,
-    table_path: str,
-    checkpoint: str,
-    schema: T.StructType,
-    compute: Callable[[DataFrame], DataFrame],
-    files_per_batch: int,
-) -> None:
-    raw_path = f"{checkpoint}/raw"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_raw(batch, batch_id, raw_path)
-        touched, rows = _touched_rows(spark, batch, raw_path)
-        tables.replace_partitions(
-            spark, compute(rows), table_path, schema, QUEUE_DAY, touched, "date", f"{checkpoint}/staging/{batch_id}"
-        )
-
-    _run(spark, source_dir, SNAPSHOT_SCHEMA, f"{checkpoint}/source", handle, files_per_batch)
-
-
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("office", T.StringType()),
@@ -187,15 +173,18 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-WAIT_SCHEMA = T.StructType(
+
+PART_SCHEMA = T.StructType(
     [
         T.StructField("office", T.StringType()),
+        T.StructField("queue_name", T.StringType()),
         T.StructField("queue_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("known", T.LongType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("served", T.DoubleType()),
         T.StructField("date", T.DateType()),
-        T.StructField("queue_name", T.StringType()),
-        T.StructField("mid_s", T.DoubleType()),
-        T.StructField("width_s", T.IntegerType()),
-        T.StructField("mean_wait_s", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -203,16 +192,55 @@ WAIT_SCHEMA = T.StructType(
 def stream_queue_day_summary(
     spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
-    """Keep the per-queue-day summary current; every queue-day a batch touches is recomputed from all its rows."""
-    _queue_day_stream(
-        spark, source_dir, table_path, checkpoint, SUMMARY_SCHEMA,
-        lambda rows: summaries.queue_day_summary(rows, ordered=False), files_per_batch,
-    )
+    """Keep the per-queue-day summary current from one small part per queue-day and batch.
+
+    A part holds the batch's row count, its known queue lengths with their
+    sum, and its highest ticket, so no snapshot is read twice.  A replayed
+    batch overwrites its own parts.
+    """
+    parts_path = f"{checkpoint}/parts"
+    key = summaries.QUEUE_DAY_SUMMARY_KEY
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = open_snapshots(enrich_snapshots(batch), "active").groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("queue_length").alias("known"),
+            F.sum("queue_length").alias("total"),
+            F.max("served").alias("served"),
+        )
+        part = part.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(
+            parts_path
+        )
+        parts = spark.read.schema(PART_SCHEMA).parquet(parts_path)
+        touched = parts.filter(F.col("batch_id") == batch_id).select(*QUEUE_DAY).distinct()
+        rows = parts.filter(_is_touched_day(F.col("date"), touched)).alias("p")
+        cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) for k in QUEUE_DAY]
+        summary = rows.join(touched.alias("t"), cond, "left_semi").groupBy(*key).agg(
+            F.sum("n").alias("n"),
+            F.max("served").alias("served"),
+            F.when(F.sum("known") == F.sum("n"), F.sum("total") / F.sum("n")).alias("mean_queue_length"),
+        )
+        tables.replace_partitions(
+            spark, summary, table_path, SUMMARY_SCHEMA, QUEUE_DAY, touched, "date", f"{checkpoint}/staging/{batch_id}"
+        )
+
+    _run(spark, source_dir, SNAPSHOT_SCHEMA, f"{checkpoint}/source", handle, files_per_batch)
 
 
 def stream_wait_time(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1):
     """Keep wait estimates current; every queue-day a batch touches is re-estimated in full and replaced."""
-    _queue_day_stream(spark, source_dir, table_path, checkpoint, WAIT_SCHEMA, waits.wait_time_by_slot, files_per_batch)
+    raw_path = f"{checkpoint}/raw"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append_raw(batch, batch_id, raw_path)
+        touched, rows = _touched_rows(spark, batch, raw_path)
+        tables.replace_partitions(
+            spark, waits.wait_time_by_slot(rows), table_path, WAIT_SCHEMA, QUEUE_DAY, touched, "date",
+            f"{checkpoint}/staging/{batch_id}",
+        )
+
+    _run(spark, source_dir, SNAPSHOT_SCHEMA, f"{checkpoint}/source", handle, files_per_batch)
 
 
 def read_queue_day_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
