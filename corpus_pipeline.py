@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines that occur earlier; those that consist of nothing else go."""
+    """Documents without lines and runs of lines that occur earlier; those that consist of nothing else go."""
     cut = line_runs.drop_repeated_runs(docs).filter("n_lines = 0 or n_deleted < n_lines").select("row.*")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

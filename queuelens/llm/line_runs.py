@@ -1,4 +1,4 @@
-"""Delete repeated runs of lines, found by prefix doubling over line ids.
+"""Delete repeated lines and runs of lines, found by prefix doubling over line ids.
 
 Each document is a sequence of its lines with words.  As in building a suffix array,
 every position is ranked by its first line, then by its first 2, 4, ... lines: the rank
@@ -12,6 +12,10 @@ first stays.  Doubling stops at that depth: a longer repeated run is made of
 overlapping ones of this depth, so together they cover each maximal run, and deeper
 ranks would delete the same lines.
 
+A single line of at least ``min_words`` words is deleted from every later place too,
+whatever its neighbours are; the first ranking finds it.  Shorter lines, which texts
+share by chance, go only as part of a run.
+
 Lines are compared byte for byte.  Lines without words belong to no run and stay.  A
 null text has no lines and stays null.  Order is by ``doc_id``; rows repeated with id
 and text count as one document and get the same result.  All columns of the documents
@@ -33,28 +37,35 @@ from queuelens.llm.stored import stored
 from queuelens.llm.words import Words, split_words, text_buffer, text_slices, word_names
 
 
-def find_lines(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Spans of the lines that hold a word, newline excluded, and the text each belongs to."""
+#: Words from which a line is deleted on its own.
+MIN_WORDS = 5
+
+
+def find_lines(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Spans of the lines that hold a word, newline excluded, the text each belongs to, and its number of words."""
     data, offsets = text_buffer(texts)
     newlines = np.flatnonzero(data == 0x0A)
     starts = np.sort(np.concatenate([offsets[:-1], newlines + 1]), kind="stable")
     ends = np.sort(np.concatenate([newlines, offsets[1:]]), kind="stable")
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(newlines, offsets)) + 1)
-    filled = np.diff(np.searchsorted(split_words(texts).starts, np.append(starts, len(data)))) > 0
+    n_words = np.diff(np.searchsorted(split_words(texts).starts, np.append(starts, len(data))))
+    filled = n_words > 0
     text = text[filled]
-    return Words(data, starts[filled], ends[filled], np.searchsorted(text, np.arange(len(texts) + 1))), text
+    first = np.searchsorted(text, np.arange(len(texts) + 1))
+    return Words(data, starts[filled], ends[filled], first), text, n_words[filled]
 
 
-def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_ids(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
-            lines, text = find_lines(part.column("text"))
+            lines, text, n_words = find_lines(part.column("text"))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": part.column("doc_id").take(pa.array(text)),
                     "doc": part.column("doc").take(pa.array(text)),
                     "line": (np.arange(len(text)) - lines.first[text]).astype(np.int32),
                     "content": word_names(lines).view(np.int64),
+                    "alone": n_words >= min_words,
                 }
             )
 
@@ -64,43 +75,48 @@ def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
     place = F.struct("doc_id", "doc", "line")
     shared = positions.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     shared = shared.filter("first <> last").drop("last")
-    return positions.join(shared, keys).select("doc_id", "doc", "line", "first")
+    return positions.join(shared, keys).drop(*keys)
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Runs of ``min_lines`` lines that occur earlier: the text's hash ``doc`` and the ``starts`` of its runs.
+def repeated_lines(documents: DataFrame, min_lines: int = 2, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines that occur earlier, in a run of ``min_lines`` or with ``min_words`` words: the text's hash ``doc`` and its ``lines``.
 
-    ``documents`` holds ``doc_id``, ``text`` and ``doc``, a hash of both.  Starts count lines with words.
+    ``documents`` holds ``doc_id``, ``text`` and ``doc``, a hash of both.  Lines count those with words.
     """
-    lines = documents.mapInArrow(_line_ids, "doc_id long, doc long, line int, content long")
-    ranks, depth = _ranked(stored(lines, "line_runs"), ["content"]), 1
+    lines = documents.mapInArrow(
+        lambda batches: _line_ids(batches, min_words), "doc_id long, doc long, line int, content long, alone boolean"
+    )
+    ranks, depth = stored(_ranked(stored(lines, "line_runs"), ["content"]), "line_runs"), 1
+    later = F.col("first") != F.struct("doc_id", "doc", "line")
+    single = ranks.filter(later & F.col("alone")).select("doc", "line")
+    ranks = ranks.drop("alone")
     while depth < min_lines:
-        ranks = stored(ranks, "line_runs")
+        ranks = stored(ranks, "line_runs") if depth > 1 else ranks
         ahead = ranks.select("doc", (F.col("line") - depth).alias("line"), F.col("first").alias("next")).distinct()
         ranks = _ranked(ranks.withColumnRenamed("first", "head").join(ahead, ["doc", "line"]), ["head", "next"])
         depth *= 2
-    later = ranks.filter(F.col("first") != F.struct("doc_id", "doc", "line"))
-    return later.groupBy("doc").agg(F.collect_set("line").alias("starts"))
+    runs = ranks.filter(later).select("doc", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line"))
+    return runs.union(single).groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def drop_repeated_runs(documents: DataFrame, min_lines: int = 2, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents, with ``text`` cut and two columns before their own: ``n_lines`` with words and ``n_deleted``.
 
     Columns after the first two are those of ``documents``, in order.
     """
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     doc = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    runs = repeated_runs(ids.withColumn("doc", doc), min_lines).withColumnRenamed("doc", "run_doc")
+    repeated = repeated_lines(ids.withColumn("doc", doc), min_lines, min_words).withColumnRenamed("doc", "cut_doc")
     rows = documents.select(doc.alias("doc"), F.struct(*documents.columns).alias("row"), "text")
-    rows = rows.join(runs, F.col("doc") == F.col("run_doc"), "left").select("row", "starts")
+    rows = rows.join(repeated, F.col("doc") == F.col("cut_doc"), "left").select("row", "lines")
     row_type = documents.schema.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = batch.column("row")
-            flat = pa.RecordBatch.from_arrays([batch.column("starts"), *row.flatten()], ["", *(f.name for f in row.type)])
+            flat = pa.RecordBatch.from_arrays([batch.column("lines"), *row.flatten()], ["", *(f.name for f in row.type)])
             for part in text_slices(flat, "text"):
-                n_lines, n_deleted, text = _cut_texts(part.column("text"), part.column(0), min_lines)
+                n_lines, n_deleted, text = _cut_texts(part.column("text"), part.column(0))
                 columns = [text if f.name == "text" else part.column(k + 1) for k, f in enumerate(row.type)]
                 rows = pa.StructArray.from_arrays(columns, fields=list(row.type))
                 yield pa.RecordBatch.from_arrays([pa.array(n_lines), pa.array(n_deleted), rows], ["n_lines", "n_deleted", "row"])
@@ -108,15 +124,12 @@ def drop_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     return rows.mapInArrow(cut, f"n_lines long, n_deleted long, row {row_type}")
 
 
-def _cut_texts(texts: pa.Array, starts: pa.Array, min_lines: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Lines with words and deleted lines of each text, and the texts without the deleted lines."""
-    lines, text = find_lines(texts)
-    listed = starts.value_lengths().fill_null(0).to_numpy()
-    at = np.repeat(lines.first[:-1], listed) + starts.flatten().to_numpy()
-    deleted = np.zeros(len(text) + min_lines, bool)
-    for k in range(min_lines):
-        deleted[at + k] = True
-    deleted = deleted[: len(text)]
+def _cut_texts(texts: pa.Array, repeated: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Lines with words and deleted lines of each text, and the texts without the ``repeated`` ones."""
+    lines, text, _ = find_lines(texts)
+    listed = repeated.value_lengths().fill_null(0).to_numpy()
+    deleted = np.zeros(len(text), bool)
+    deleted[np.repeat(lines.first[:-1], listed) + repeated.flatten().to_numpy()] = True
     data, offsets = text_buffer(texts)
     change = np.zeros(len(data) + 2, np.int64)
     change[lines.starts[deleted]] += 1

@@ -106,6 +106,14 @@ def test_line_runs_keep_first_copies_and_other_columns(spark):
     }
 
 
+def test_single_lines_go_from_later_places_unless_tiny(spark):
+    long, short = "one two three four five", "one two three four"
+    rows = [(1, f"a\n{long}\nb\n{short}"), (2, f"c\n{long}\nd\n{short}\ne"), (3, long), (4, f"{long} six\n{short}")]
+    cut = line_runs.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r.row.doc_id: (r.n_deleted, r.row.text) for r in cut.collect()}
+    assert found == {1: (0, rows[0][1]), 2: (1, f"c\nd\n{short}\ne"), 3: (1, ""), 4: (0, rows[3][1])}
+
+
 def test_line_quality_measures_and_verdicts(spark):
     prose = " ".join(f"word{k}" for k in range(60)) + "."
     texts = [prose, prose + "\nHome | News | Shop | Help", "a | b | c | d\n" * 30, "go go go " * 40 + ".", None, "x\nx\n\ny #"]
