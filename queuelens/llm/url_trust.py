@@ -58,11 +58,12 @@ def host_edges(links: DataFrame) -> DataFrame:
     return hosts.filter("src <> dst and src <> '' and dst <> ''").groupBy("src", "dst").agg(F.count("*").alias("links"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 16) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of trust and of distrust.
 
     ``seeds`` holds ``host``, ``trust`` and ``distrust``, each summing to one.
-    Returns the same columns for every host that a flow reaches.
+    Returns the same columns for every host that a flow reaches.  Goes on until four
+    rounds reach no new host and change no score by more than its ``tolerance``-th part.
     """
     flows = edges.select(F.lit(True).alias("trusting"), "src", "dst", "links").union(
         edges.select(F.lit(False), "dst", "src", "links")
@@ -75,14 +76,18 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
         seeds.select(F.lit(False), "host", "distrust")
     )
     start = start.filter("score > 0").checkpoint()
-    scores = start
-    for turn in range(1, rounds + 1):
-        moved = flows.join(scores, ["trusting", "host"])
-        moved = moved.select("trusting", F.col("dst").alias("host"), (damping * F.col("part") * F.col("score")).alias("score"))
-        kept = start.select("trusting", "host", ((1 - damping) * F.col("score")).alias("score"))
-        scores = moved.union(kept).groupBy("trusting", "host").agg(F.sum("score").alias("score"))
-        if turn % 4 == 0:
-            scores = scores.checkpoint()
+    kept = start.select("trusting", "host", ((1 - damping) * F.col("score")).alias("score"))
+    change = F.abs(F.col("score") - F.col("earlier"))
+    moving = F.col("earlier").isNull() | (change > tolerance * F.col("score") + 1e-300)  # the smallest doubles are inexact
+    scores, settled = start, False
+    while not settled:
+        earlier = scores.withColumnRenamed("score", "earlier")
+        for _ in range(4):
+            moved = flows.join(scores, ["trusting", "host"])
+            moved = moved.select("trusting", F.col("dst").alias("host"), (damping * F.col("part") * F.col("score")).alias("score"))
+            scores = moved.union(kept).groupBy("trusting", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        settled = scores.join(earlier, ["trusting", "host"], "left").filter(moving).isEmpty()
     of = lambda trusting: F.sum(F.when(F.col("trusting") == trusting, F.col("score")).otherwise(0.0))
     return scores.groupBy("host").agg(of(True).alias("trust"), of(False).alias("distrust"))
 

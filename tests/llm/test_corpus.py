@@ -180,6 +180,14 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    urls = [*(f"http://h{k}.net" for k in range(21)), "http://bad.com/de/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    links = spark.createDataFrame(list(zip(urls, urls[1:])), "from_url string, to_url string")
+    found = url_trust.judge_urls(pages, links, url_trust.PAGE_RULES).collect()
+    assert {(r.verdict, r.trust_share) for r in found} == {("block", 0.0)}
+
+
 def test_pieces_match_the_library_and_round_trip():
     import sentencepiece
 
