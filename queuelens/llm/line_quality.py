@@ -105,7 +105,7 @@ def judge_texts(texts: pa.Array, rules: Rules) -> tuple[dict[str, np.ndarray], p
     found = {
         "n_words": n_words,
         "word_chars": per_text(((data & 0xC0) != 0x80) & ~SPACE[data]),
-        "n_symbols": per_text(_any_of(SYMBOLS)[data]),
+        "n_symbols": per_text(_any_of(SYMBOLS, data)),
         "n_dup_lines": np.bincount(text_of_line[again], minlength=len(texts)),
         "n_repeat_words": repeats,
         "base_failed": base_failed,
@@ -122,10 +122,17 @@ def _running(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
 
 
-def _any_of(characters: str) -> np.ndarray:
+def _any_of(characters: str, data: np.ndarray) -> np.ndarray:
+    """The bytes of UTF-8 ``data`` at which one of ``characters`` begins."""
     table = np.zeros(256, bool)
     table[[ord(c) for c in characters if ord(c) < 128]] = True
-    return table
+    found = table[data]
+    for first, *rest in (c.encode() for c in characters if ord(c) >= 128):
+        at = np.flatnonzero(data == first)
+        for k, byte in enumerate(rest, 1):
+            at = at[data[at + k] == byte]
+        found[at] = True
+    return found
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -167,10 +174,10 @@ def _repeated_words(words: Words, text_of_word: np.ndarray, n_texts: int) -> np.
 
 def _failed_lines(data: np.ndarray, lines: Words, line_words: np.ndarray, rules: Rules) -> np.ndarray:
     """Lines that fail a rule of punctuation, navigation or boilerplate."""
-    count = lambda table: (total := _running(table[data]))[lines.ends] - total[lines.starts]
-    shouts = count(_any_of("!"))
-    symbols = count(_any_of(SYMBOLS))
-    separators = count(_any_of(SEPARATORS))
+    count = lambda characters: (total := _running(_any_of(characters, data)))[lines.ends] - total[lines.starts]
+    shouts = count("!")
+    symbols = count(SYMBOLS)
+    separators = count(SEPARATORS) - np.minimum(count("«"), count("»"))  # a pair of these is a quotation
     failed = shouts > rules.max_shouts_per_word * line_words
     failed |= symbols > rules.max_symbols_per_word * line_words
     failed |= (separators >= rules.min_separators) & (line_words <= rules.max_words_per_separator * separators)

@@ -125,6 +125,13 @@ def test_line_quality_measures_and_verdicts(spark):
     assert found[3].n_repeat_words == 120
 
 
+def test_menus_with_separators_beyond_ascii_fail(spark):
+    menus = ["Home » News » Shop »", "Home • News • Shop • Help.", "Home · News · Shop · Help."]
+    lines = [*menus, "« Oui », « non », « merci »."]
+    found = line_quality.clean_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert [r.n_failed_lines for r in sorted(found)] == [1, 1, 1, 0]
+
+
 def test_shards_keep_copies_together_and_fill_slots(documents, rows):
     found = shards.assign_shards(documents, 5).collect()
     assert len(found) == len(rows)
