@@ -19,13 +19,14 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelens.llm.stored import stored
 
-#: The knapsack settles budgets up to this many words; proportional counts and single documents come before.
+#: The knapsack settles the last words of a budget: up to this many, or twice the longest document that fits.
 KNAPSACK_WORDS = 1 << 16
 SALTS = 64
 
@@ -51,17 +52,18 @@ def fit_budget(counts: dict[int, int], budget: int, seed: int) -> dict[int, int]
         return dict(counts)
     taken = {length: n * budget // total for length, n in counts.items()}
     left = budget - sum(length * n for length, n in taken.items())
+    last = max(KNAPSACK_WORDS, 2 * max((x for x, n in counts.items() if taken[x] < n and x <= left), default=0))
     lengths = sorted(counts)
     random.Random(seed).shuffle(lengths)
     for length in lengths:
-        more = min(counts[length] - taken[length], max(0, left - KNAPSACK_WORDS // 2) // length, 1 + counts[length] // 8)
+        more = min(counts[length] - taken[length], max(0, left - last // 2) // length, 1 + counts[length] // 8)
         taken[length] += more
         left -= more * length
-    for length in lengths if left > KNAPSACK_WORDS else ():
-        more = min(counts[length] - taken[length], (left - KNAPSACK_WORDS // 2) // length)
+    for length in lengths if left > last else ():
+        more = min(counts[length] - taken[length], (left - last // 2) // length)
         taken[length] += max(0, more)
         left -= max(0, more) * length
-    for length, n in _knapsack({x: counts[x] - taken[x] for x in lengths}, min(left, KNAPSACK_WORDS)).items():
+    for length, n in _knapsack({x: counts[x] - taken[x] for x in lengths}, left).items():
         taken[length] += n
     return taken
 
@@ -69,23 +71,25 @@ def fit_budget(counts: dict[int, int], budget: int, seed: int) -> dict[int, int]
 def _knapsack(counts: dict[int, int], budget: int) -> dict[int, int]:
     """Bounded knapsack: counts whose total length is the largest reachable one up to ``budget``.
 
-    Bit ``b`` of ``reached`` says that ``b`` words can be made.  Copies of a length
-    enter in powers of two, and each step keeps the sums it added.
+    ``reached[b]`` says that ``b`` words can be made, ``added_by[b]`` by which step first.
+    Copies of a length enter in powers of two.
     """
-    reached, steps, mask = 1, [], (1 << (budget + 1)) - 1
+    reached, added_by, steps = np.zeros(budget + 1, bool), np.zeros(budget + 1, np.int32), []
+    reached[0] = True
     for length, n in counts.items():
         n, size = min(n, budget // length), 1
-        while n > 0 and not reached >> budget:
+        while n > 0 and not reached[budget]:
             size = min(size, n)
-            grown = (reached | reached << (length * size)) & mask
-            if grown != reached:
-                steps.append((length, size, grown & ~reached))
-            reached, n, size = grown, n - size, size * 2
-    at, taken = reached.bit_length() - 1, {}
-    for length, size, added in reversed(steps):
-        if added >> at & 1:
-            taken[length] = taken.get(length, 0) + size
-            at -= length * size
+            words = length * size
+            added = np.flatnonzero(reached[:-words] & ~reached[words:]) + words
+            reached[added], added_by[added] = True, len(steps)
+            steps.append((length, size))
+            n, size = n - size, size * 2
+    at, taken = int(np.flatnonzero(reached)[-1]), {}
+    while at:
+        length, size = steps[added_by[at]]
+        taken[length] = taken.get(length, 0) + size
+        at -= length * size
     return taken
 
 

@@ -158,6 +158,13 @@ def test_mix_meets_its_targets(documents):
         assert own[0].target <= 2 * own[0].source_size and max(r.times for r in own) <= 2
 
 
+@pytest.mark.parametrize("lengths, best", [((89_999, 90_000, 90_001), 90_001), ((60_000, 99_000), 99_000), ((40_000, 70_000, 59_999), 99_999)])
+def test_long_documents_fill_a_budget(lengths, best):
+    for seed in range(5):
+        taken = mixing.fit_budget(dict.fromkeys(lengths, 1), 100_000, seed)
+        assert sum(length * n for length, n in taken.items()) == best
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {k: (rng.integers(-2, 3, 4) / 4).tolist() for k in range(90)}
