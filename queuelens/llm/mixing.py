@@ -158,12 +158,13 @@ def repeat_documents(documents: DataFrame, weights: Iterable[float], budget_shar
     """The documents with all their columns, each as often as the mix takes it.
 
     Documents without words take no budget and stay once.  Rows that share an id are
-    taken as often as the first of them.
+    taken as often as the most taken of them; a row without an id goes by its source and text.
     """
-    times = mix_sources(documents, weights, budget_share)
+    mixed_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "source", "text"))
+    times = mix_sources(documents.withColumn("doc_id", mixed_id), weights, budget_share)
     times = times.groupBy(F.col("doc_id").alias("mixed_id")).agg(
         F.max(F.when(F.col("size") > 0, F.col("times")).otherwise(1)).alias("mixed_times")
     )
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long").alias("mixed_id"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), mixed_id.alias("mixed_id"))
     rows = rows.join(times, "mixed_id").filter("mixed_times > 0")
     return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("mixed_times").cast("int")))).select("row.*")

@@ -307,9 +307,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The document of smallest id of each near-duplicate group, with all its columns."""
+    """The document of smallest id of each near-duplicate group, with all its columns.
+
+    Rows without an id all stay, since no group can name them.
+    """
     firsts = near_duplicate_groups(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(firsts, "doc_id", "left_semi")
+    return documents.join(firsts, "doc_id", "left_semi").unionByName(documents.filter("doc_id is null"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,6 +165,15 @@ def test_long_documents_fill_a_budget(lengths, best):
         assert sum(length * n for length, n in taken.items()) == best
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, "a b c", "x"), (None, "d e f g", "x"), (None, "h", None), (2, "a b c", "x"), (None, None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert set(map(tuple, near_duplicates.drop_near_duplicates(documents).collect())) == {*rows[:3], rows[4]}
+    assert sorted(map(str, mixing.repeat_documents(documents, (1,), 2).collect())) == sorted(
+        str(row) for row in documents.collect() for _ in range(2 if row.text else 1)
+    )
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {k: (rng.integers(-2, 3, 4) / 4).tolist() for k in range(90)}
