@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.llm.stored import stored
-from queuelens.llm.words import LOWER, SPACE, split_words, text_buffer, text_slices, word_names
+from queuelens.llm.words import LOWER, SPACE, distinct, split_words, text_buffer, text_slices, word_names
 
 #: Bytes of context; with the byte they predict, they must leave a 64-bit integer's sign free.
 DEPTH = 5
@@ -51,11 +51,11 @@ SUBTREE = 3
 END = 0xFF
 
 #: Bytes of text handled at once, and bytes of text in a block.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 BLOCK_BYTES = 16 << 20
 
 #: Distinct integers a task merges before it hands them on, and integers weighted at once.
-MERGED_ROWS = 1 << 20
+MERGED_ROWS = 3 << 18
 TREE_ROWS = 1 << 16
 
 #: Integers of words are negative; this one counts the ends of texts.
@@ -105,7 +105,7 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             training = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
             for keys, text in (context_keys(part.column("text")), word_keys(part.column("text"))):
                 learned = training[text]
-                held += [np.unique(keys[learned], return_counts=True), (rest := np.unique(keys[~learned]), np.zeros(len(rest), np.int64))]
+                held += [np.unique(keys[learned], return_counts=True), (rest := distinct(keys[~learned]), np.zeros(len(rest), np.int64))]
                 n_held += len(held[-1][0]) + len(held[-2][0])
             if n_held > MERGED_ROWS:
                 held = [_summed(*map(np.concatenate, zip(*held)))]
@@ -226,11 +226,14 @@ def gram_scores(counts: DataFrame) -> DataFrame:
 
 def _distinct_keys(texts: pa.Table) -> pa.Table:
     """The distinct integers of one block of texts."""
-    found = [np.zeros(0, np.int64)]
+    found, n_merged = [np.zeros(0, np.int64)], 0
     for batch in texts.to_batches():
         for part in text_slices(batch, "text", PART_BYTES):
-            found += [np.unique(keys(part.column("text"))[0]) for keys in (context_keys, word_keys)]
-    keys = np.unique(np.concatenate(found))
+            found += [distinct(keys(part.column("text"))[0]) for keys in (context_keys, word_keys)]
+            if sum(map(len, found)) > 2 * n_merged + MERGED_ROWS // 4:
+                found = [distinct(np.concatenate(found))]
+                n_merged = len(found[0])
+    keys = distinct(np.concatenate(found))
     return pa.table({"in_block": np.full(len(keys), texts.column("block")[0].as_py()), "key": keys})
 
 
@@ -255,8 +258,8 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     values = wanted.join(values, "key").select("in_block", "key", "value")
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        order = np.argsort(keys := values.column("key").to_numpy())
-        keys, value = keys[order], values.column("value").to_numpy()[order]
+        values = values.select(["key", "value"]).sort_by("key")
+        keys, value = (column.to_numpy() for column in values.columns)
 
         def looked_up(wanted: np.ndarray) -> np.ndarray:
             wanted, at = np.unique(wanted, return_inverse=True)

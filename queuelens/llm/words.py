@@ -52,6 +52,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct integers in order; sorting is several times faster here than numpy's hash table."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The name of a run of words from the names of its two parts, in order."""
     return mix(left * np.uint64(_PRIME) + right)
