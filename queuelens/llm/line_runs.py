@@ -40,6 +40,9 @@ from queuelens.llm.words import Words, split_words, text_buffer, text_slices, wo
 #: Words from which a line is deleted on its own.
 MIN_WORDS = 5
 
+#: Bytes of text handled at once; each takes about thirty bytes of memory meanwhile.
+SLICE_BYTES = 1 << 20
+
 
 def find_lines(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """Spans of the lines that hold a word, newline excluded, the text each belongs to, and its number of words."""
@@ -57,7 +60,7 @@ def find_lines(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 def _line_ids(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE_BYTES):
             lines, text, n_words = find_lines(part.column("text"))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -74,7 +77,8 @@ def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
     """Positions that share ``keys`` with another, and the first place that holds them."""
     place = F.struct("doc_id", "doc", "line")
     shared = positions.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    shared = shared.filter("first <> last").drop("last")
+    # Stored first: Spark splits a hot rank over tasks only where the other side of the join is a plain table.
+    shared = stored(shared.filter("first <> last").drop("last"), "line_runs")
     return positions.join(shared, keys).drop(*keys)
 
 
@@ -115,7 +119,7 @@ def drop_repeated_runs(documents: DataFrame, min_lines: int = 2, min_words: int
         for batch in batches:
             row = batch.column("row")
             flat = pa.RecordBatch.from_arrays([batch.column("lines"), *row.flatten()], ["", *(f.name for f in row.type)])
-            for part in text_slices(flat, "text"):
+            for part in text_slices(flat, "text", SLICE_BYTES):
                 n_lines, n_deleted, text = _cut_texts(part.column("text"), part.column(0))
                 columns = [text if f.name == "text" else part.column(k + 1) for k, f in enumerate(row.type)]
                 rows = pa.StructArray.from_arrays(columns, fields=list(row.type))

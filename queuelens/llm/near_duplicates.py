@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from queuelens.llm.groups import linked_groups
 from queuelens.llm.stored import stored
-from queuelens.llm.words import mix, run_names, split_words, text_slices, word_names
+from queuelens.llm.words import distinct, mix, run_names, split_words, text_slices, word_names
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -45,6 +45,9 @@ PERCENT = 75
 COUNT_BITS = 22
 PIECE_BITS = 16
 
+#: Bytes of text handled at once; each takes about forty bytes of memory meanwhile.
+SLICE_BYTES = 1 << 20
+
 #: Earlier entries of an index list that each entry is compared with.
 BLOCK = 32
 
@@ -58,7 +61,7 @@ def shingle_sets(texts: pa.Array, rank: np.ndarray | None = None) -> Iterator[np
     shingles = order(shingles)
     for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if end - first >= SHINGLE_WORDS:
-            yield np.unique(shingles[first : end - SHINGLE_WORDS + 1])
+            yield distinct(shingles[first : end - SHINGLE_WORDS + 1])
         else:
             yield order(run_names(names[first:end], end - first)) if end > first else names[:0]
 
@@ -91,9 +94,10 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size, fingerprint and sketch; at the end this task's shingle counts, in pieces."""
     counts = np.zeros(1 << COUNT_BITS, np.uint32)
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE_BYTES):
             sets = list(shingle_sets(part.column("text")))
-            counts += np.bincount(_cells(np.concatenate(sets)), minlength=1 << COUNT_BITS).astype(np.uint32)
+            cells, times = np.unique(_cells(np.concatenate(sets)), return_counts=True)
+            counts[cells] += times.astype(np.uint32)
             columns = [part.column("doc_id"), [len(s) for s in sets], [_fingerprint(s) if len(s) else None for s in sets]]
             columns = [pa.array(column, pa.int64()) for column in columns]
             sketches = pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary())
@@ -116,24 +120,28 @@ def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = np.frombuffer(zlib.decompress(packed), np.uint8)
             sums[piece] = sums.get(piece, 0) + cells.astype(np.int64)
     for piece, cells in sums.items():
+        cells = np.minimum(cells, 2**32 - 1).astype("<u4")
         yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": [cells.tobytes()]})
 
 
 def _shingle_ranks(counts: DataFrame) -> np.ndarray:
     """Rank 0 for the cells of rare shingles, higher for cells that stand out by more; one byte a cell."""
-    cells = np.zeros((1 << (COUNT_BITS - PIECE_BITS), 1 << PIECE_BITS), np.int64)
-    for piece, sums in counts.repartition("piece").mapInArrow(_sum_pieces, "piece int, counts binary").collect():
-        cells[piece] = np.frombuffer(sums, np.int64)
-    cells = cells.reshape(-1)
-    usual = cells.mean() + 6 * np.sqrt(cells.mean()) + 4
-    return np.where(cells > usual, np.log2(np.maximum(cells, 1)).astype(np.uint8) + 1, 0).astype(np.uint8)
+    cells = np.zeros((1 << (COUNT_BITS - PIECE_BITS), 1 << PIECE_BITS), "<u4")
+    for piece, sums in counts.repartition("piece").mapInArrow(_sum_pieces, "piece int, counts binary").toLocalIterator():
+        cells[piece] = np.frombuffer(sums, "<u4")
+    mean = cells.mean()
+    usual = mean + 6 * np.sqrt(mean) + 4
+    ranks = np.zeros(cells.shape, np.uint8)
+    for piece, sums in enumerate(cells):  # a piece at a time, to keep the driver small
+        ranks[piece] = np.where(sums > usual, np.log2(np.maximum(sums, 1)).astype(np.uint8) + 1, 0)
+    return ranks.reshape(-1)
 
 
 def _index_entries(batches: Iterator[pa.RecordBatch], rank: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """The first shingles of each set, with their position; a set that a task meets again is left out."""
     seen: set[int] = set()
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE_BYTES):
             entries, ids, sizes = [], [], []
             for shingles, ranked in zip(shingle_sets(part.column("text")), shingle_sets(part.column("text"), rank)):
                 if len(shingles) and (set_id := _fingerprint(shingles)) not in seen:
@@ -250,7 +258,7 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     last, left = None, None
     for batch in batches:
         links = []
-        for part in text_slices(batch, "text_b"):
+        for part in text_slices(batch, "text_b", SLICE_BYTES):
             for k, right in enumerate(shingle_sets(part.column("text_b"))):
                 if (a := part.column("a")[k].as_py()) != last:
                     last, left = a, next(shingle_sets(part.column("text_a").slice(k, 1)))
