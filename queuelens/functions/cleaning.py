@@ -41,16 +41,19 @@ def parse_time_of_day(text: Column) -> Column:
     return F.when(valid, hours * 3600 + minutes * 60).cast("int")
 
 
-def served_from_ticket(ticket: Column) -> Column:
-    """People served so far, read off the last ticket called.
+def number_on_ticket(ticket: Column) -> Column:
+    """The number on a ticket, or null for a blank, missing or unreadable one.
 
     Every Unicode letter is removed and the rest is read as a decimal number
     (sign and point allowed), so ``A012`` gives 12 and ``A-12`` gives -12.
-    Blank, missing or unreadable tickets count as 0.
     """
     rest = F.regexp_replace(ticket, r"\p{L}", "")
-    number = F.when(rest.rlike(_DECIMAL_TEXT), F.trim(rest).try_cast("double"))
-    return F.coalesce(number, F.lit(0.0))
+    return F.when(rest.rlike(_DECIMAL_TEXT), F.trim(rest).try_cast("double"))
+
+
+def served_from_ticket(ticket: Column) -> Column:
+    """People served so far, read off the last ticket called; 0 when it shows no number."""
+    return F.coalesce(number_on_ticket(ticket), F.lit(0.0))
 
 
 def local_timestamp(date: Column, time_s: Column) -> Column:

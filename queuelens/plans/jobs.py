@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from queuelens.operators import filters
 from queuelens.operators.numbering import number_snapshots as _number_snapshots
-from queuelens.plans import profiles, quality, summaries, waits
+from queuelens.plans import episodes, profiles, quality, summaries, tickets, waits
 from queuelens.sources import csv_lines, feed, tables
 from queuelens.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, enrich_snapshots, read_snapshots
 
@@ -257,6 +257,59 @@ def poll_cadence_by_office(spark, tables_dir):
     return waits.poll_cadence_by_office(enriched(spark, tables_dir))
 
 
+# Tickets followed from issue to call.
+
+def ticket_wait_times(spark, tables_dir):
+    return tickets.ticket_wait_times(enriched(spark, tables_dir))
+
+
+def predict_wait_time(spark, tables_dir):
+    """Waits predicted for the later days, by a model stored under the shared folder."""
+    return tickets.predict_wait_time(enriched(spark, tables_dir), tables.run_dir(spark, "predict_wait_time"))
+
+
+def recommend_visits(spark, tables_dir):
+    return tickets.recommend_visits(enriched(spark, tables_dir))
+
+
+REPAIRED_SCHEMA = T.StructType(
+    [
+        T.StructField("office", T.StringType()),
+        T.StructField("queue_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("time_s", T.IntegerType()),
+        T.StructField("people_served", T.DoubleType()),
+        T.StructField("people_issued", T.DoubleType()),
+    ]
+)
+
+
+def repair_ticket_counters(spark, tables_dir):
+    """Corrected counters, written partitioned by date and read back."""
+    path = tables.run_dir(spark, "repair_ticket_counters")
+    repaired = tickets.repair_ticket_counters(enriched(spark, tables_dir))
+    tables.write_partitioned(repaired, path, "date", ["office", "queue_id", "time_s"])
+    return tables.read_table(spark, path, REPAIRED_SCHEMA)
+
+
+# Over the day and over weeks.
+
+def office_waiting_timeline(spark, tables_dir):
+    return episodes.office_waiting_timeline(enriched(spark, tables_dir))
+
+
+def congestion_episodes(spark, tables_dir):
+    return episodes.congestion_episodes(enriched(spark, tables_dir))
+
+
+def cluster_day_profiles(spark, tables_dir):
+    return episodes.cluster_day_profiles(enriched(spark, tables_dir))
+
+
+def queue_level_shifts(spark, tables_dir):
+    return episodes.queue_level_shifts(enriched(spark, tables_dir))
+
+
 # Data quality.
 
 def snapshot_quality_report(spark, tables_dir):

@@ -289,13 +289,13 @@ SELECT office, queue_id, date, arrival_slot, service_slot, start_time_s, mid_s,
 
 WAIT_TIME_BY_SLOT = f"""
 WITH {_SLOTS}
-SELECT office, queue_id, date, min(queue_name) AS queue_name, mid_s, width_s, avg(wait_s) AS mean_wait_s
+SELECT office, queue_id, date, min(queue_name) AS queue_name, mid_s, width_s, CASE WHEN count(wait_s) = count(*) THEN avg(wait_s) END AS mean_wait_s
 FROM pairs GROUP BY office, queue_id, date, mid_s, width_s
 """
 
 WAIT_TIME_BY_SLOT_LETTER = f"""
 WITH {_LETTER_SLOTS}
-SELECT office, queue_id, date, min(queue_name) AS queue_name, mid_s, width_s, avg(wait_s) AS mean_wait_s
+SELECT office, queue_id, date, min(queue_name) AS queue_name, mid_s, width_s, CASE WHEN count(wait_s) = count(*) THEN avg(wait_s) END AS mean_wait_s
 FROM pairs GROUP BY office, queue_id, date, mid_s, width_s
 """
 

@@ -233,9 +233,13 @@ def _weighted_mean(value: str, weight: str = "weight") -> Column:
 
 
 def mean_wait_per_slot(pairs: DataFrame) -> DataFrame:
-    """Mean wait per queue-day and arrival slot (midpoint, width), each pair weighing the same."""
+    """Mean wait per queue-day and arrival slot (midpoint, width), each pair weighing the same.
+
+    It is unknown as soon as the wait of one pair is, as after a poll whose time can't be read.
+    """
+    all_known = F.count("wait_s") == F.count(F.lit(1))
     out = pairs.groupBy(*QUEUE_DAY, "mid_s", "width_s").agg(
-        F.min("x_queue_name").alias("queue_name"), _weighted_mean("wait_s").alias("mean_wait_s")
+        F.min("x_queue_name").alias("queue_name"), F.when(all_known, _weighted_mean("wait_s")).alias("mean_wait_s")
     )
     return out.select(*WAIT_COLUMNS)
 
@@ -386,9 +390,9 @@ def office_wait_ranking(waits: DataFrame) -> DataFrame:
 
 
 def approx_wait_quantiles(waits: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of slot wait estimates per office, from mergeable sketches."""
+    """Approximate median and 90th percentile of the ``n`` known slot estimates per office, from mergeable sketches."""
     out = waits.groupBy("office").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("mean_wait_s", [0.5, 0.9], accuracy).alias("q")
+        F.count("mean_wait_s").alias("n"), F.percentile_approx("mean_wait_s", [0.5, 0.9], accuracy).alias("q")
     )
     return out.select("office", "n", F.col("q")[0].alias("p50_wait_s"), F.col("q")[1].alias("p90_wait_s"))
 
