@@ -77,6 +77,13 @@ def test_repeated_rows_give_zero_width_slots(spark):
     assert sorted((r.slot, r.next_slot) for r in numbered) == [(1, 2), (2, 3), (3, None)]
 
 
+def test_unknown_pair_waits_make_the_mean_unknown(spark):
+    df = enriched(spark, [*G1[:5], row("xx", "A010", 0, 1)])
+    found = waits.wait_time_by_slot(df)
+    assert {r.mid_s: r.mean_wait_s for r in found.collect()} == {29100.0: 1250.0, 29700.0: None, 31050.0: None, None: None}
+    assert [(r.n, r.p50_wait_s) for r in waits.approx_wait_quantiles(found).collect()] == [(1, 1250.0)]
+
+
 def brute_force_waits(rows):
     """Plain reading of the estimate: number rows, link to the next row, compare every pair."""
     order = sorted(rows, key=lambda r: (r["t"], r["s"], r["q"], r["c"]))
