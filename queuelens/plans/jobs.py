@@ -356,6 +356,10 @@ def queue_name_variants(spark, tables_dir):
     return quality.queue_name_variants(snapshots(spark, tables_dir))
 
 
+def matching_services(spark, tables_dir):
+    return quality.matching_services(snapshots(spark, tables_dir))
+
+
 def compact_snapshot_partitions(spark, tables_dir):
     """Rewrite the snapshots partitioned by date text, sorted by office, queue and time; read back."""
     path = tables.run_dir(spark, "compact_snapshot_partitions")
@@ -414,3 +418,10 @@ def build_snapshot_table(spark, tables_dir):
         spark, snapshots(spark, tables_dir), csv_rows, feed_rows, f"{base}/table", f"{base}/staging"
     )
     return maintenance.read_merged_table(spark, f"{base}/table")
+
+
+def office_day_report(spark, tables_dir):
+    """The nightly report over all three sources, merged afresh."""
+    from queuelens.plans import maintenance
+
+    return maintenance.office_day_report(build_snapshot_table(spark, tables_dir), tables.run_dir(spark, "office_day_report"))
