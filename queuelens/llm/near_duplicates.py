@@ -1,4 +1,4 @@
-"""Exact near-duplicate groups: a Jaccard join over word shingles that skips by set relations.
+"""Exact near-duplicate groups: a Jaccard join over word shingles that leaves out pairs within known groups.
 
 A document's set holds its distinct runs of five words, A-Z in lower case; a text of
 fewer words is one run.  Two documents link when their sets' Jaccard similarity is at
@@ -9,12 +9,12 @@ least ``percent`` / 100, and linked documents form groups.
    last, as told by a table of counts over hashed shingles of the whole corpus, then
    by hash.  Linked sets share a shingle among their first ones (prefix filter), so only
    those enter the index, each with its position.
-3. **Skipping by position.**  Within a shingle's list, a pair whose sizes, or whose
-   positions with what can still follow them, rule out a link is skipped.
-4. **Answers from similar sets.**  In a list longer than a block, a set is compared with
-   the list's first set and the block before it.  The groups found so far answer for
-   their members: what is left to compare in a long list is only pairs from different
-   groups, so a large group of near copies costs few comparisons per member.
+3. **Filtering by position.**  Of the pairs formed within a shingle's list, those whose sizes,
+   or whose positions with what can still follow them, rule out a link are left out.
+4. **Groups before pairs.**  In a list longer than a block, a set is compared with the list's
+   first set and the block before it.  What is left to compare in a long list is only pairs
+   from different groups so far, so a large group of near copies costs few comparisons
+   per member.
 5. Each set has a parity sketch: bits that flip once for every shingle hashed to them.  Two
    sketches differ in at most as many bits as the sets have unshared shingles, so pairs that
    differ in more than a link allows are skipped; the others are checked on the whole texts.
