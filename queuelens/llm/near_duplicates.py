@@ -127,7 +127,8 @@ def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_ranks(counts: DataFrame) -> np.ndarray:
     """Rank 0 for the cells of rare shingles, higher for cells that stand out by more; one byte a cell."""
     cells = np.zeros((1 << (COUNT_BITS - PIECE_BITS), 1 << PIECE_BITS), "<u4")
-    for piece, sums in counts.repartition("piece").mapInArrow(_sum_pieces, "piece int, counts binary").toLocalIterator():
+    # One row a piece, 16 MB in all whatever the corpus; an iterator would run a job for every partition.
+    for piece, sums in counts.repartition("piece").mapInArrow(_sum_pieces, "piece int, counts binary").collect():
         cells[piece] = np.frombuffer(sums, "<u4")
     mean = cells.mean()
     usual = mean + 6 * np.sqrt(mean) + 4
@@ -317,10 +318,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The document of smallest id of each near-duplicate group, with all its columns.
 
-    Rows without an id all stay, since no group can name them.
+    Of rows repeated with one id, one stays.  Rows without an id all stay, since no group
+    can name them.
     """
     firsts = near_duplicate_groups(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(firsts, "doc_id", "left_semi").unionByName(documents.filter("doc_id is null"))
+    kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.filter("doc_id is null"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
