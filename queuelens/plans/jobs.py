@@ -37,6 +37,7 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed.allow_repeated_keys(spark)
     return spark.read.parquet(f"{tables_dir}/snapshot_feed.parquet").select(
         *[F.col(f.name).cast(f.dataType) for f in feed.FEED_SCHEMA.fields]
     )

@@ -67,6 +67,7 @@ def stream_snapshot_feed(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        feed.allow_repeated_keys(batch.sparkSession)  # a stream works in a session of its own
         rows = feed.latest_per_key(feed.feed_rows(batch))
         tables.upsert_partitions(
             spark, rows, table_path, feed.FEED_ROW_SCHEMA, feed.FEED_KEY,
