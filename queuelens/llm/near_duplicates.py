@@ -9,12 +9,14 @@ least ``percent`` / 100, and linked documents form groups.
    last, as told by a table of counts over hashed shingles of the whole corpus, then
    by hash.  Linked sets share a shingle among their first ones (prefix filter), so only
    those enter the index, each with its position.
-3. **Filtering by position.**  Of the pairs formed within a shingle's list, those whose sizes,
-   or whose positions with what can still follow them, rule out a link are left out.
-4. **Groups before pairs.**  In a list longer than a block, a set is compared with the list's
-   first set and the block before it.  What is left to compare in a long list is only pairs
-   from different groups so far, so a large group of near copies costs few comparisons
-   per member.
+3. **Lists by position.**  A list begins with the sets that hold its shingle earliest.  Among near
+   copies of one text these have the fewest changes of their own, since changes make rare shingles,
+   which come first.  Pairs whose sizes, or whose positions with what can still follow them, rule
+   out a link are left out.
+4. **Groups before pairs.**  In a long list, a set is compared with the list's first sets, its
+   leaders, and with those just before it.  Near copies mostly link with a leader.  What is left
+   to compare in a long list is only pairs from different groups so far, so a large group of near
+   copies costs few comparisons per member.
 5. Each set has a parity sketch: bits that flip once for every shingle hashed to them.  Two
    sketches differ in at most as many bits as the sets have unshared shingles, so pairs that
    differ in more than a link allows are skipped; the others are checked on the whole texts.
@@ -48,8 +50,9 @@ PIECE_BITS = 16
 #: Bytes of text handled at once; each takes about forty bytes of memory meanwhile.
 SLICE_BYTES = 1 << 20
 
-#: Earlier entries of an index list that each entry is compared with.
-BLOCK = 32
+#: Entries of an index list that each later one is compared with: the list's first ones, and those just before it.
+LEADERS = 16
+BLOCK = 16
 
 
 def shingle_sets(texts: pa.Array, rank: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -172,11 +175,11 @@ def _may_link(size_a, position_a, size_b, position_b, percent: int):
 
 
 def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from entries sorted by shingle and set, and the entries of lists longer than a block.
+    """Candidate pairs from entries sorted by shingle and position, and the entries of lists too long to compare whole.
 
     Gives pairs as ``a``, ``b`` and list entries as ``shingle``, ``a``, ``size``, ``position``.
     """
-    held = np.zeros((4, 0), np.int64)  # the open list: its first entry and at least the last BLOCK
+    held = np.zeros((4, 0), np.int64)  # the open list: its leaders and at least its last BLOCK entries
     n_held = 0  # entries of the open list so far
     for batch in batches:
         new = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
@@ -192,12 +195,13 @@ def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         dropped = n_held - held.shape[1]  # entries of the open list that are no longer held
         total = length + np.where(begins == 0, dropped, 0)
 
-        later = np.flatnonzero((place > 0) & fresh)
-        pairs = [(first[later], later)]
+        pairs = []
+        later = np.flatnonzero(fresh)
+        for lead in range(LEADERS):
+            later = later[place[later] > lead]
+            pairs.append((first[later] + lead, later))
         for back in range(1, BLOCK + 1):
-            later = later[place[later] > back]
-            if not len(later):
-                break
+            later = later[place[later] >= LEADERS + back]
             pairs.append((later - back, later))
         left, right = (np.concatenate(side) for side in zip(*pairs))
         good = _may_link(size[left], position[left], size[right], position[right], percent) & (ids[left] != ids[right])
@@ -205,16 +209,15 @@ def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         if len(a):
             a, b = np.unique(np.stack([a, b]), axis=1)
             yield _found(a=a, b=b)
-        long = np.repeat(total > BLOCK + 2, length)
-        told = ~fresh & (n_held > BLOCK + 2) if held.shape[1] else np.zeros(len(fresh), bool)
+        long = np.repeat(total > LEADERS + BLOCK, length)
+        told = ~fresh & (n_held > LEADERS + BLOCK)
         if (at := np.flatnonzero(long & ~told)).size:
             yield _found(shingle=shingle[at], a=ids[at], size=size[at], position=position[at])
 
-        last = begins[-1]
         n_held = int(total[-1])
-        keep = np.arange(last, len(shingle))
-        if n_held > BLOCK + 2:
-            keep = np.append(last, keep[1:][-BLOCK:])
+        keep = np.arange(begins[-1], len(shingle))
+        if n_held > LEADERS + BLOCK:
+            keep = np.append(keep[:LEADERS], keep[LEADERS:][-BLOCK:])
         held = rows[:, keep]
 
 
@@ -233,9 +236,10 @@ def _pairs_between_groups(entries: DataFrame, groups: DataFrame, percent: int) -
     One side leaves out the list's largest group, so a list that is one group gives nothing.
     """
     entries = entries.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    entries = stored(entries, "near_duplicates")
     largest = entries.groupBy("shingle", "root").agg(F.count("*").alias("n"))
     largest = largest.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    entries = entries.join(largest, "shingle")
+    entries = entries.join(stored(largest, "near_duplicates"), "shingle")
     x, y = entries.filter("root <> largest").alias("x"), entries.alias("y")
     column = lambda side, name: F.col(f"{side}.{name}")
     once = (column("y", "root") == column("y", "largest")) | (column("x", "a") < column("y", "a"))
@@ -297,7 +301,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     entries = documents.mapInArrow(
         lambda batches: _index_entries(batches, rank, percent), "shingle long, set_id long, size int, position int"
     )
-    entries = entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
+    entries = entries.repartition("shingle").sortWithinPartitions("shingle", "position", F.desc("size"), "set_id")
     found = stored(entries.mapInArrow(lambda batches: _compare_lists(batches, percent), CANDIDATE), "near_duplicates")
     pairs = found.filter("b is not null").select("a", "b").distinct()
     links = stored(_links(pairs, documents, sets, percent), "near_duplicates")

@@ -78,9 +78,10 @@ def _sets(rows):
         yield doc_id, {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("block", [32, 1])
+@pytest.mark.parametrize("block", [16, 1])
 def test_near_duplicates_match_brute_force(documents, rows, block, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "LEADERS", block)
     sets = dict(_sets(rows))
     group = {k: k for k in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
