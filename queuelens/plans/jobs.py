@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from queuelens.operators import filters
 from queuelens.operators.numbering import number_snapshots as _number_snapshots
-from queuelens.plans import episodes, profiles, quality, summaries, tickets, waits
+from queuelens.plans import episodes, forecasts, profiles, quality, summaries, tickets, waits
 from queuelens.sources import csv_lines, feed, tables
 from queuelens.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, enrich_snapshots, read_snapshots
 
@@ -269,6 +269,11 @@ def predict_wait_time(spark, tables_dir):
     return tickets.predict_wait_time(enriched(spark, tables_dir), tables.run_dir(spark, "predict_wait_time"))
 
 
+def forecast_visitors(spark, tables_dir):
+    """Visitors forecast for the later days; the model and the coming week are stored under the shared folder."""
+    return forecasts.forecast_visitors(enriched(spark, tables_dir), tables.run_dir(spark, "forecast_visitors"))
+
+
 def recommend_visits(spark, tables_dir):
     return tickets.recommend_visits(enriched(spark, tables_dir))
 
