@@ -72,3 +72,14 @@ def test_only_a_missing_path_counts_as_no_table(spark, scratch):
     clash = type(schema)(schema.fields + schema.fields[:1])
     with pytest.raises(AnalysisException):
         tables.try_read_table(spark, f"{scratch}/t", clash)
+
+
+def test_new_table_is_written_without_staging(spark, scratch):
+    import os
+
+    from queuelens.sources.tables import upsert_partitions
+
+    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (2, "b", 1)], "k int, day string, v int")
+    upsert_partitions(spark, rows, f"{scratch}/table", rows.schema, ["k", "day"], ["v"], "day", f"{scratch}/staging")
+    assert sorted((r.k, r.v) for r in spark.read.parquet(f"{scratch}/table").collect()) == [(1, 2), (2, 1)]
+    assert not os.path.exists(f"{scratch}/staging")
