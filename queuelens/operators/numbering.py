@@ -1,11 +1,11 @@
-"""Numbering snapshots within their queue-day, with repeated rows collapsed first.
+"""Numbering snapshots within their queue-day, with repeated rows collapsed.
 
 Rows of a queue-day that agree on every column the analyses look at are
-interchangeable, so they are first grouped into one *poll state* carrying a
-``copies`` count.  That group-by combines map-side, before any shuffle, so a
-queue-day made mostly of repeated rows costs no more than its distinct
-states.  The window that numbers rows then runs over states: a state's rows
-take the consecutive numbers ``first_slot .. last_slot``.
+interchangeable, so they become one *poll state* carrying a ``copies`` count; a
+state's rows take the consecutive numbers ``first_slot .. last_slot``.  Rows are
+shuffled and sorted once, by queue-day, which brings repeated rows next to each
+other: windows over that order both number rows and collapse them, and no task
+has to hold more than it sorts.
 """
 
 from __future__ import annotations
@@ -23,14 +23,16 @@ TIME_ORDER = ["time_s", "served", "queue_length", "open_counters", "status"]
 STATE_VALUES = ["time_s", "served", "queue_length", "open_counters", "status", "queue_name"]
 
 
-def queue_day_window(keys: list[str] = QUEUE_DAY) -> Window:
-    return Window.partitionBy(*keys)
+#: Keys of a queue-day in the order rows are sorted by: numbers tell most rows apart, and compare fastest.
+SORTED_DAY = ["queue_id", "date", "office"]
 
 
-def number_states(
-    df: DataFrame, order: list[str] = TIME_ORDER, keys: list[str] = QUEUE_DAY, extra: tuple[str, ...] = ()
-) -> DataFrame:
-    """Collapse interchangeable rows into states and number them in ``order`` within each key.
+def queue_day_window() -> Window:
+    return Window.partitionBy(*SORTED_DAY)
+
+
+def number_states(df: DataFrame, order: list[str] = TIME_ORDER, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Collapse interchangeable rows into states and number them in ``order`` within each queue-day.
 
     A state is a distinct combination of ``order``, the columns every step
     reads and ``extra`` columns a caller needs; it carries ``copies``,
@@ -39,14 +41,16 @@ def number_states(
     ties, so the numbering is deterministic.
     """
     carried = order + [c for c in [*STATE_VALUES, *extra] if c not in order]
-    states = df.groupBy(*keys, *carried).agg(F.count(F.lit(1)).alias("copies"))
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in carried])
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = states.withColumn("last_slot", F.sum("copies").over(running).cast("int"))
-    states = states.withColumn("first_slot", (F.col("last_slot") - F.col("copies") + 1).cast("int"))
+    w = queue_day_window().orderBy(*[F.col(c).asc_nulls_last() for c in carried])
+    rows = df.select(*QUEUE_DAY, *carried).repartition(*QUEUE_DAY)
+    repeated = F.lead(F.lit(1)).over(w).isNotNull()
+    for c in reversed(carried):
+        repeated &= F.col(c).eqNullSafe(F.lead(c).over(w))
+    states = rows.withColumns({"last_slot": F.row_number().over(w), "repeated": repeated}).filter(~F.col("repeated"))
+    before = F.coalesce(F.lag("last_slot").over(w), F.lit(0))
     nexts = {f"next_{c}": F.lead(c).over(w) for c in ("time_s", "served", "queue_length", "open_counters")}
     nexts["is_last"] = F.lead(F.lit(1)).over(w).isNull()
-    return states.withColumns(nexts)
+    return states.drop("repeated").withColumns({"first_slot": before + 1, "copies": (F.col("last_slot") - before).cast("long"), **nexts})
 
 
 def number_snapshots(df: DataFrame, order: list[str] = TIME_ORDER, **selectors) -> DataFrame:

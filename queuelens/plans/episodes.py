@@ -8,11 +8,11 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.operators.filters import open_snapshots
-from queuelens.operators.numbering import number_states
+from queuelens.operators.numbering import number_states, queue_day_window
 from queuelens.sources.snapshots import QUEUE_DAY
 
 
@@ -25,7 +25,7 @@ def office_waiting_timeline(df: DataFrame, step_s: int = 600, max_age_s: int = 9
     """
     states = number_states(df.filter("queue_id is not null and date is not null and time_s is not null"))
     latest = states.groupBy(*QUEUE_DAY, "time_s").agg(F.max_by(F.struct("queue_length", "open_counters"), "last_slot").alias("row"))
-    following = F.lead("time_s").over(Window.partitionBy(*QUEUE_DAY).orderBy("time_s"))
+    following = F.lead("time_s").over(queue_day_window().orderBy("time_s"))
     first = F.ceil(F.col("time_s") / step_s)
     last = F.floor(F.least(F.col("time_s") + max_age_s, F.coalesce(following, F.lit(86400)) - 1, F.lit(86399)) / step_s)
     ticks = latest.withColumns({"first": first, "last": last}).filter("first <= last")
@@ -42,7 +42,7 @@ def congestion_episodes(df: DataFrame, above: int = 50) -> DataFrame:
     Rows without a time or queue length are passed over and break nothing.
     """
     states = number_states(df).filter("time_s is not null and queue_length is not null")
-    day = Window.partitionBy(*QUEUE_DAY).orderBy("first_slot")
+    day = queue_day_window().orderBy("first_slot")
     over = F.col("queue_length") > above
     begins = over & ~F.coalesce(F.lag(over).over(day), F.lit(False))
     states = states.withColumns({"begins": begins.cast("int"), "following_s": F.lead("time_s").over(day)})

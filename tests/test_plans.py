@@ -41,3 +41,10 @@ def test_selectors_filter_the_result_only(spark, data_root):
     picked = waits.wait_time_by_slot(e, office=one.office, queue_id=one.queue_id, date=str(one.date))
     expected = full.filter((full.office == one.office) & (full.queue_id == one.queue_id) & (full.date == one.date))
     assert sorted(map(tuple, picked.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_numbering_shuffles_rows_once(spark, data_root):
+    from queuelens.operators.numbering import number_states
+
+    plan = _plan(number_states(jobs.enriched(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
