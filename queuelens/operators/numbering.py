@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.filters import select_rows
 from queuelens.sources.snapshots import QUEUE_DAY
+from queuelens.sources.tables import spread_by
 
 #: Time order of snapshots within a queue-day; rows tied on all of these are interchangeable.
 TIME_ORDER = ["time_s", "served", "queue_length", "open_counters", "status"]
@@ -42,7 +43,7 @@ def number_states(df: DataFrame, order: list[str] = TIME_ORDER, extra: tuple[str
     """
     carried = order + [c for c in [*STATE_VALUES, *extra] if c not in order]
     w = queue_day_window().orderBy(*[F.col(c).asc_nulls_last() for c in carried])
-    rows = df.select(*QUEUE_DAY, *carried).repartition(*QUEUE_DAY)
+    rows = spread_by(df.select(*QUEUE_DAY, *carried), QUEUE_DAY)
     repeated = F.lead(F.lit(1)).over(w).isNotNull()
     for c in reversed(carried):
         repeated &= F.col(c).eqNullSafe(F.lead(c).over(w))

@@ -369,7 +369,7 @@ def matching_services(spark, tables_dir):
 def compact_snapshot_partitions(spark, tables_dir):
     """Rewrite the snapshots partitioned by date text, sorted by office, queue and time; read back."""
     path = tables.run_dir(spark, "compact_snapshot_partitions")
-    tables.write_partitioned(snapshots(spark, tables_dir), path, "date", ["office", "queue_id", "time"])
+    tables.write_partitioned(snapshots(spark, tables_dir), path, "date", ["office", "queue_id", "time"], ranged=True)
     return tables.read_table(spark, path, SNAPSHOT_SCHEMA)
 
 

@@ -9,7 +9,9 @@ never removes anything it did not create.
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +37,49 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/queuelens/{job}/{uuid.uuid4().hex}"
 
 
+#: Stored bytes whose rows one task sorts: about 800,000 snapshots.
+BYTES_PER_TASK = 8 << 20
+
+
+def spread_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into as many partitions as its stored input needs.
+
+    The session's number of shuffle partitions is fixed, so each would grow with the table,
+    and with it the memory of the task that sorts it.  Above that number, the size of the
+    files behind ``df`` decides; it is read from their listing, not from their content.
+    """
+    # Listed names are encoded as URLs, and a reader takes them for patterns.
+    files = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(name)) for name in df.inputFiles()]
+    spark = df.sparkSession
+    stored = 0
+    if files:
+        stored = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
+    tasks = stored // BYTES_PER_TASK
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*keys)
+    return df.repartition(tasks, *keys)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_col: str,
     sort_cols: list[str] | None = None,
     mode: str = "overwrite",
+    ranged: bool = False,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col``.
 
-    Rows are range-partitioned on the partition column and the sort columns
-    before writing, so one large partition value is spread over several
-    tasks and files, and each file is sorted for reads by the sort columns.
+    Rows are gathered by the partition column before writing, a large value in
+    several tasks and files, and each file is sorted for reads by the sort columns.
+    ``ranged`` also gives every file a range of its own in that order; for that, ``df``
+    is worked out twice, so it suits stored rows rather than results.
     """
     order = [partition_col, *(sort_cols or [])]
-    df = df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in order])
+    if ranged:
+        df = df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in order])
+    else:
+        df = df.hint("rebalance", partition_col)
     df = df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order])
     df.write.mode(mode).partitionBy(partition_col).parquet(path)
 
