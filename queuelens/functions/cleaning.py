@@ -27,10 +27,13 @@ def parse_local_date(text: Column) -> Column:
     """``yyyy-M-d`` text to a date; anything that is not a real calendar day is null.
 
     The strict ``yyyy-M-d`` parser rejects everything but longer years and
-    signs, which the length and dash position rule out first.
+    signs, which the length and dash position rule out first.  Text of the full
+    ``yyyy-MM-dd`` shape is cast, which reads the same days much faster.
     """
+    digit = lambda at, least="0": text.substr(at, 1).between(least, "9")
+    full = (F.length(text) == 10) & digit(1, "1") & (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-") & digit(9) & digit(10)
     shaped = (F.length(text) <= 10) & (F.substring(text, 5, 1) == "-") & text.substr(1, 1).between("0", "9")
-    return F.when(shaped, F.try_to_date(text, "yyyy-M-d"))
+    return F.when(full, text.try_cast("date")).when(shaped, F.try_to_date(text, "yyyy-M-d"))
 
 
 def parse_time_of_day(text: Column) -> Column:
@@ -46,9 +49,13 @@ def number_on_ticket(ticket: Column) -> Column:
 
     Every Unicode letter is removed and the rest is read as a decimal number
     (sign and point allowed), so ``A012`` gives 12 and ``A-12`` gives -12.
+    Tickets of one plain letter and digits, nearly all, are read without patterns.
     """
+    digit = lambda at: ticket.substr(at, 1).between("0", "9")
+    plain = (F.length(ticket) <= 10) & ticket.substr(1, 1).between("A", "Z") & digit(2) & digit(-1)
+    number = F.when(plain, ticket.substr(2, 9).try_cast("int")).cast("double")
     rest = F.regexp_replace(ticket, r"\p{L}", "")
-    return F.when(rest.rlike(_DECIMAL_TEXT), F.trim(rest).try_cast("double"))
+    return F.coalesce(number, F.when(rest.rlike(_DECIMAL_TEXT), F.trim(rest).try_cast("double")))
 
 
 def served_from_ticket(ticket: Column) -> Column:

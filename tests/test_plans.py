@@ -48,3 +48,18 @@ def test_numbering_shuffles_rows_once(spark, data_root):
 
     plan = _plan(number_states(jobs.enriched(spark, os.path.join(data_root, "sf0.001"))))
     assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
+
+
+def test_wait_estimate_shuffles_rows_once(spark, data_root):
+    plan = _plan(waits.wait_time_by_slot(jobs.enriched(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_larger_tables_are_sorted_in_more_tasks(spark, scratch, monkeypatch):
+    from queuelens.sources import tables
+
+    spark.range(20000).write.parquet(f"{scratch}/a b={{1}}")
+    rows = spark.read.parquet(f"{scratch}/a b={{1}}".replace("{", "\\{").replace("}", "\\}"))
+    assert "hashpartitioning(id#" in _plan(tables.spread_by(rows, ["id"])) and "REPARTITION_BY_COL" in _plan(tables.spread_by(rows, ["id"]))
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 2000)
+    assert tables.spread_by(rows, ["id"]).rdd.getNumPartitions() > 8
