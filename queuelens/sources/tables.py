@@ -50,11 +50,12 @@ def spread_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     # Listed names are encoded as URLs, and a reader takes them for patterns.
     files = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(name)) for name in df.inputFiles()]
+    every = len(files) // 32 + 1  # sizes of some files tell the size of many, without a listing job
     spark = df.sparkSession
     stored = 0
     if files:
-        stored = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
-    tasks = stored // BYTES_PER_TASK
+        stored = spark.read.format("binaryFile").load(files[::every]).agg(F.sum("length")).first()[0] or 0
+    tasks = stored * every // BYTES_PER_TASK
     if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
         return df.repartition(*keys)
     return df.repartition(tasks, *keys)
