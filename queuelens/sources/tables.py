@@ -44,9 +44,10 @@ BYTES_PER_TASK = 4 << 20
 def spread_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """Shuffle ``df`` by ``keys`` into as many partitions as its stored input needs.
 
-    The session's number of shuffle partitions is fixed, so each would grow with the table,
-    and with it the memory of the task that sorts it.  Above that number, the size of the
-    files behind ``df`` decides; it is read from their listing, not from their content.
+    The session's number of shuffle partitions is fixed, and Spark merges small ones up to a
+    size that is large once rows are unpacked and sorted, so a task would grow with the table.
+    Once there is more than a task's worth for every core, the size of the files behind ``df``
+    decides; it is read from their listing, not from their content.
     """
     # Listed names are encoded as URLs, and a reader takes them for patterns.
     files = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(name)) for name in df.inputFiles()]
@@ -56,9 +57,10 @@ def spread_by(df: DataFrame, keys: list[str]) -> DataFrame:
     if files:
         stored = spark.read.format("binaryFile").load(files[::every]).agg(F.sum("length")).first()[0] or 0
     tasks = stored * every // BYTES_PER_TASK
-    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
         return df.repartition(*keys)
-    return df.repartition(tasks, *keys)
+    return df.repartition(max(tasks, partitions), *keys)
 
 
 def write_partitioned(

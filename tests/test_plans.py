@@ -63,3 +63,18 @@ def test_larger_tables_are_sorted_in_more_tasks(spark, scratch, monkeypatch):
     assert "hashpartitioning(id#" in _plan(tables.spread_by(rows, ["id"])) and "REPARTITION_BY_COL" in _plan(tables.spread_by(rows, ["id"]))
     monkeypatch.setattr(tables, "BYTES_PER_TASK", 2000)
     assert tables.spread_by(rows, ["id"]).rdd.getNumPartitions() > 8
+
+
+def test_rows_per_task_stay_bounded_below_the_session_partitions(spark, data_root, monkeypatch):
+    from queuelens.sources import tables
+
+    raw = jobs.enriched(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 500)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000000")
+    try:
+        for job in (waits.served_per_counter_hour, waits.counter_resets, waits.poll_cadence_by_office):
+            # Partitions of a fixed number are never merged into larger ones.
+            assert "REPARTITION_BY_NUM" in _plan(job(raw)) and "REPARTITION_BY_COL" not in _plan(job(raw))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
