@@ -78,3 +78,8 @@ def test_rows_per_task_stay_bounded_below_the_session_partitions(spark, data_roo
             assert "REPARTITION_BY_NUM" in _plan(job(raw)) and "REPARTITION_BY_COL" not in _plan(job(raw))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_letter_slots_stay_where_their_office_day_is(spark, data_root):
+    plan = _plan(waits.wait_time_by_slot_letter(jobs.enriched(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange") == 2 and "Join" not in plan
