@@ -83,3 +83,9 @@ def test_rows_per_task_stay_bounded_below_the_session_partitions(spark, data_roo
 def test_letter_slots_stay_where_their_office_day_is(spark, data_root):
     plan = _plan(waits.wait_time_by_slot_letter(jobs.enriched(spark, os.path.join(data_root, "sf0.001"))))
     assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
+def test_a_queue_days_slots_are_listed_once_not_per_row(spark, data_root):
+    df = jobs.enriched(spark, os.path.join(data_root, "sf0.001"))
+    for plan in (_plan(waits.queue_day_wait_summary(waits.wait_time_by_slot(df))), _plan(waits.wait_by_queue_length(df))):
+        assert not [line for line in plan.splitlines() if "Window [" in line and "collect_list" in line]
