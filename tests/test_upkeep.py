@@ -83,3 +83,11 @@ def test_new_table_is_written_without_staging(spark, scratch):
     upsert_partitions(spark, rows, f"{scratch}/table", rows.schema, ["k", "day"], ["v"], "day", f"{scratch}/staging")
     assert sorted((r.k, r.v) for r in spark.read.parquet(f"{scratch}/table").collect()) == [(1, 2), (2, 1)]
     assert not os.path.exists(f"{scratch}/staging")
+
+
+def test_refreshed_estimates_are_worked_out_once(spark, scratch):
+    maintenance.store_wait_estimates(spark, frame(spark, G1[:4]), f"{scratch}/t", f"{scratch}/s0")
+    after = frame(spark, G1[:4] + _copy(G1[4:], fetched=LATER))
+    fresh = maintenance.refresh_wait_estimates(spark, after, f"{scratch}/t", CUTOFF, f"{scratch}/s1")
+    assert fresh.count() == 4
+    assert "Window" not in fresh._jdf.queryExecution().executedPlan().toString()
