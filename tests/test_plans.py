@@ -89,3 +89,9 @@ def test_a_queue_days_slots_are_listed_once_not_per_row(spark, data_root):
     df = jobs.enriched(spark, os.path.join(data_root, "sf0.001"))
     for plan in (_plan(waits.queue_day_wait_summary(waits.wait_time_by_slot(df))), _plan(waits.wait_by_queue_length(df))):
         assert not [line for line in plan.splitlines() if "Window [" in line and "collect_list" in line]
+
+
+def test_file_order_lists_slots_once_too(spark, data_root):
+    plan = _plan(jobs.wait_time_by_slot_file_order(spark, os.path.join(data_root, "sf0.001")))
+    assert not [line for line in plan.splitlines() if "Window [" in line and "collect_list" in line]
+    assert plan.count("Exchange") == 1
