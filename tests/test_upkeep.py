@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from oracle_compare import _norm
-from queuelens.plans import maintenance, waits
+from queuelens.plans import maintenance, quality, waits
 from queuelens.sources import csv_lines, feed, tables
 from snapshot_rows import G1, enriched, frame, row
 
@@ -91,3 +91,15 @@ def test_refreshed_estimates_are_worked_out_once(spark, scratch):
     fresh = maintenance.refresh_wait_estimates(spark, after, f"{scratch}/t", CUTOFF, f"{scratch}/s1")
     assert fresh.count() == 4
     assert "Window" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_snapshots_are_reduced_by_the_merge_itself(spark, scratch):
+    tied = [row("08:00", "A001", 5, 2, name="a"), row("08:00", "A002", 5, 2, name="b"), row("08:00", "A009", 4, 3, name="z")]
+    snapshots = frame(spark, G1 + G1[1:3] + tied + _copy(G1[3:4], fetched=LATER))
+    none = [spark.createDataFrame([], schema) for schema in (csv_lines.INGESTED_SCHEMA, feed.FEED_ROW_SCHEMA)]
+    # Stored rows reach the merge as they are, so they are shuffled and sorted by key only once.
+    assert maintenance.merge_candidates(snapshots, *none).count() == snapshots.count()
+    maintenance.build_snapshot_table(spark, snapshots, *none, f"{scratch}/t", f"{scratch}/s")
+    merged = maintenance.read_merged_table(spark, f"{scratch}/t").withColumnRenamed("stored_at", "fetched_at")
+    want = quality.dedupe_snapshots(snapshots).drop("copies")
+    assert _rows(merged.select(*want.columns)) == _rows(want)
