@@ -118,7 +118,7 @@ def live_queue_state(spark: SparkSession, source_dir: str, table_path: str, chec
             F.pmod(F.xxhash64("office", "queue_id"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket"),
         )
         tables.upsert_partitions(
-            spark, rows, table_path, STATE_SCHEMA, ["office", "queue_id"],
+            spark, rows, table_path, STATE_SCHEMA, ["queue_id", "office"],
             ["local_ts", "fetched_at", "queue_length"], "bucket", f"{checkpoint}/staging/{batch_id}",
         )
 

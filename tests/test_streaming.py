@@ -70,3 +70,16 @@ def test_live_state_keeps_the_newest_snapshot(spark, data_root, scratch):
         S.live_queue_state(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/ck", 1)
     ok, message = compare(S.read_state_table(spark, f"{scratch}/t"), folder, REFERENCE_SQL["live_queue_state"])
     assert ok, message
+
+
+def test_queue_state_is_grouped_by_number_before_office(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    rows = [row("08:00", "A001", 1, 1, queue_id=n, office="ab"[n % 2]) for n in range(300)]
+    frame(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
+    S.live_queue_state(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/ck", 1)
+    files = [pq.ParquetFile(name).read(["queue_id"])["queue_id"].to_pylist() for name in glob.glob(f"{scratch}/t/*/*.parquet")]
+    assert sum(map(len, files)) == 300
+    assert all(numbers == sorted(numbers) for numbers in files)
